@@ -14,6 +14,7 @@ from regiolens.operators import feed as feed_ops
 from regiolens.plans import learning_run
 from regiolens.plans.workspace import Workspace
 from regiolens.sources.geojson import polygon_summary
+from regiolens.sources.geojson import region_polygons as region_polygons_of
 
 # Reporting instant used by the readiness score and published snapshots.
 REPORT_AS_OF = "2025-01-10 00:00:00"
@@ -334,4 +335,103 @@ def feed_audit(spark, folder):
     return verified.feed_audit(_ws(spark, folder).table("verified_cards"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_")]
+
+
+# -- published outputs -------------------------------------------------------------------------
+def _optional_table(ws: Workspace, name: str, schema: str) -> DataFrame:
+    """A raw input that may be absent: absent gives an empty table with the same columns."""
+    from pyspark.sql.utils import AnalysisException
+    try:
+        return ws.table(name)
+    except AnalysisException:
+        return ws.spark.createDataFrame([], schema)
+
+
+INCIDENT_SCHEMA = ("incident_id bigint, src_file string, datetime string, lon double, lat double, "
+                   "place_name string, event_type string, headline string")
+ALERT_SCHEMA = "alert_id bigint, region string, started_at string, finished_at string"
+ALERT_REQUIRED = ("region", "started_at", "finished_at")
+
+
+def build_context_marts(spark, folder, output_root: str | None = None) -> tuple[str, DataFrame]:
+    """Write incident_daily, interval_daily and the source status as one snapshot.
+
+    Absent or empty incident or alert inputs give empty marts and an inactive
+    source; absent boundaries fail.
+    """
+    from regiolens.session import work_dir
+    from regiolens.sources import sinks
+    from regiolens.sources.tables import require_columns
+
+    ws = _ws(spark, folder)
+    shapes = ws.table("region_shapes")
+    incidents = _optional_table(ws, "incident_points", INCIDENT_SCHEMA)
+    alerts = require_columns(_optional_table(ws, "alert_intervals", ALERT_SCHEMA), ALERT_REQUIRED,
+                             "alert intervals")
+    if "alert_id" not in alerts.columns:
+        alerts = alerts.withColumn("alert_id", F.monotonically_increasing_id())
+    polygons = ws.keep(region_polygons_of(shapes), "polygons")
+    located = context.incident_regions(context.aerial_incidents(incidents), polygons)
+    inc = ws.keep(context.incident_daily(located), "incident-daily")
+    alr = ws.keep(context.interval_daily(context.alert_rows(alerts, ws.aliases)), "interval-daily")
+    status = periods.source_coverage(ws.daily_totals, inc, alr)
+    root = output_root or work_dir(ws.spark, "context-marts")
+    snapshot = sinks.publish({"incident_daily": inc, "interval_daily": alr, "source_status": status},
+                             status.agg(F.count(F.lit(1)).alias("sources")), root)
+    return snapshot, sinks.read_snapshot_table(ws.spark, snapshot, "source_status")
+
+
+def context_marts(spark, folder):
+    return build_context_marts(spark, folder)[1]
+
+
+def snapshot_publish(spark, folder, generated_at: str = REPORT_AS_OF, output_root: str | None = None,
+                     history_root: str | None = None):
+    """Publish the marts and a manifest; append the run to the health history.
+
+    Returns the manifest row.  The history is written to a new version folder
+    of ``history_root`` and becomes current when its manifest exists.
+    """
+    from regiolens.operators.history import upsert_history
+    from regiolens.session import work_dir
+    from regiolens.sources import sinks
+
+    ws = _ws(spark, folder)
+    f = ws.feed
+    report = _report(ws)
+    learn = learning_run.learning_report(ws)
+    score = _score(ws, learn, generated_at)
+    marts = {
+        "daily_totals": ws.daily_totals, "resolution_daily": ws.resolution_daily,
+        "pair_coverage": rollups.pair_coverage(f.events, f.measures),
+        "region_daily": ws.region_daily,
+        "region_summary": rollups.region_summary(f.events, f.links),
+        "category_summary": rollups.category_summary(f.events),
+        "incident_daily": ws.incident_daily, "interval_daily": ws.interval_daily,
+    }
+    at = F.to_timestamp(F.lit(generated_at))
+    manifest = report.select(
+        at.alias("generated_at"), "event_rows", "link_rows", "measure_rows", "latest_event_at",
+        "gate_passed", score.select(F.max("score")).scalar().alias("score"),
+        learn.select(F.max(F.col("model_ready").cast("int")) == 1).scalar().alias("model_ready"),
+        ws.coverage.select(F.count(F.lit(1))).scalar().alias("sources"))
+    root = output_root or work_dir(ws.spark, "snapshots")
+    snapshot = sinks.publish(marts, manifest, root)
+    run = report.select(
+        F.date_format(at, "yyyy-MM-dd'T'HH:mm:ssXXX").alias("generated_at"),
+        F.date_format("latest_event_at", "yyyy-MM-dd'T'HH:mm:ssXXX").alias("latest_source_event_at"),
+        score.select(F.max("score")).scalar().alias("technical_readiness_score"),
+        F.col("coverage").alias("region_coverage_rate"),
+        F.col("recent_coverage").alias("recent_region_coverage_90d"),
+        learn.select(F.max("candidate_ap")).scalar().alias("candidate_average_precision"),
+        learn.select(F.max("candidate_brier")).scalar().alias("candidate_brier_score"),
+        learn.select(F.max(F.col("model_ready").cast("int")) == 1).scalar().alias("model_ready_for_serving"),
+        "warnings", F.lit(1).cast("bigint").alias("_seq"))
+    history = ws.table("health_runs").withColumn("_seq", F.monotonically_increasing_id())
+    hroot = history_root or work_dir(ws.spark, "history")
+    sinks.publish({"history": upsert_history(history, run)}, run.select("generated_at"), hroot)
+    return ws.spark.read.json(f"{snapshot}/{sinks.MANIFEST}",
+                              schema="generated_at timestamp, event_rows bigint, link_rows bigint, "
+                                     "measure_rows bigint, latest_event_at timestamp, "
+                                     "gate_passed boolean, score bigint, model_ready boolean, "
+                                     "sources bigint")
