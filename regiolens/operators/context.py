@@ -50,7 +50,7 @@ def incident_daily(located: DataFrame) -> DataFrame:
                  F.sum("airstrike").cast("bigint").alias("airstrike_incidents")))
 
 
-def alert_rows(alerts: DataFrame, aliases: DataFrame) -> DataFrame:
+def alert_rows(alerts: DataFrame, aliases: DataFrame | AliasDictionary) -> DataFrame:
     """Distinct alerts with resolved region, start and clipped minutes.
 
     Rows repeating an ``alert_id`` are copies and collapse to one; rows without
@@ -63,7 +63,8 @@ def alert_rows(alerts: DataFrame, aliases: DataFrame) -> DataFrame:
         parse_instant(F.col("finished_at")).alias("finished_at"))
     parsed = parsed.where(F.col("region").isNotNull() & F.col("started_at").isNotNull())
     parsed = parsed.dropDuplicates(["alert_id"])
-    resolved = AliasDictionary(aliases).resolve(parsed, "region", out="resolved", flag=None)
+    dictionary = aliases if isinstance(aliases, AliasDictionary) else AliasDictionary(aliases)
+    resolved = dictionary.resolve(parsed, "region", out="resolved", flag=None)
     minutes = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / 60_000_000.0
     return resolved.select(
         "alert_id", F.col("resolved").alias("region"), "started_at",

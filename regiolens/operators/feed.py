@@ -172,3 +172,42 @@ def alias_resolution(raw_feed: DataFrame, alerts: DataFrame, aliases_df: DataFra
     spellings = (alert_spellings.unionByName(feed_spellings)
                  .groupBy("raw").agg(F.sum("n").alias("occurrences")))
     return aliases.resolve(spellings, "raw").select("raw", "canonical", "recognized", "occurrences")
+
+
+# Python-style white space for DuckDB's regular expressions.
+SQL_EDGE_SPACE = "'^[\\s\\p{Z}\\x{85}\\x{1c}-\\x{1f}]+|[\\s\\p{Z}\\x{85}\\x{1c}-\\x{1f}]+$'"
+
+
+def _sql_strip(col: str) -> str:
+    return "coalesce(regexp_replace(" + col + ", " + SQL_EDGE_SPACE + ", '', 'g'), '')"
+
+
+_FEED_COLUMNS_BY_NAME = ("affected_region", "carrier", "destroyed", "launch_place", "launched", "model",
+                         "note", "source", "target_main", "time_end", "time_start")
+
+# DuckDB statement computing record_fingerprint over the strike_feed view.
+RECORD_FINGERPRINT_SQL = (
+    "WITH h AS (SELECT sha256(concat_ws('\\x1f', "
+    + ", ".join(f"'{c}=' || {_sql_strip(c)}" for c in _FEED_COLUMNS_BY_NAME)
+    + ")) AS record_hash, time_start, model, source FROM strike_feed) "
+    "SELECT record_hash, CAST(('0x' || substr(record_hash, 1, 15))::UBIGINT AS BIGINT) AS event_id, "
+    "time_start, model, source FROM h"
+)
+
+# DuckDB statement computing feed_duplicate_audit over the strike_feed view.
+FEED_DUPLICATE_AUDIT_SQL = (
+    "WITH f AS (" + RECORD_FINGERPRINT_SQL + ") "
+    "SELECT record_hash, min(time_start) AS time_start, min(model) AS model, min(source) AS source, "
+    "count(*) AS duplicate_count FROM f GROUP BY record_hash HAVING count(*) > 1"
+)
+
+# DuckDB statement computing category_rules over the strike_feed view.
+CATEGORY_RULES_SQL = """
+SELECT model,
+       CASE WHEN lower(coalesce(model, '')) SIMILAR TO '.*(uav|shahed|geran|gerbera|drone).*' THEN 'uav'
+            WHEN lower(coalesce(model, '')) SIMILAR TO '.*(kab|guided bomb).*' THEN 'guided_bomb'
+            ELSE 'missile' END AS category,
+       count(*) AS rows
+FROM strike_feed
+GROUP BY model
+"""

@@ -160,7 +160,7 @@ def adaptive_resample(daily: DataFrame, value: str = "events", lookback: int = 8
             .groupBy(bin_of(F.col("day"), span).alias("bin"))
             .agg(F.sum(value).alias("_v")))
     return spine.join(sums, "bin", "left").select(
-        "bin", F.coalesce("_v", F.lit(0)).cast("bigint").alias(value))
+        "bin", F.coalesce("_v", F.lit(0)).cast("bigint").alias(value)).orderBy("bin")
 
 
 def activity_calendar(daily: DataFrame, marts: Sequence[DataFrame], alerts: DataFrame,
@@ -178,4 +178,4 @@ def activity_calendar(daily: DataFrame, marts: Sequence[DataFrame], alerts: Data
         F.weekday("day").cast("int").alias("weekday"),
         F.coalesce("_a", F.lit(0)).cast("bigint").alias("alerts"),
         (F.coalesce("_m", F.lit(0.0)) / 60.0).alias("alert_hours"))
-        .withColumn("active", F.col("alerts") > 0))
+        .withColumn("active", F.col("alerts") > 0).orderBy("day"))

@@ -317,3 +317,17 @@ def unmapped_token_counts(unmapped: DataFrame, events: DataFrame) -> DataFrame:
                                        F.min("started_at").alias("first_seen"),
                                        F.max("started_at").alias("last_seen"))
             .orderBy(F.desc("events"), F.asc("raw_region")))
+
+
+# DuckDB statement computing certificate_audit over the observation_days view (UTC session).
+CERTIFICATE_AUDIT_SQL = """
+SELECT 'not_midnight' AS "check", region, day FROM observation_days
+WHERE day <> date_trunc('day', day)
+UNION ALL
+SELECT 'duplicate_key', region, day FROM observation_days GROUP BY region, day HAVING count(*) > 1
+UNION ALL
+SELECT 'not_complete', region, day FROM observation_days WHERE observed_complete IS NOT TRUE
+UNION ALL
+SELECT 'blank_reference', region, day FROM observation_days
+WHERE source_reference IS NULL OR regexp_replace(source_reference, '^[\\s\\p{Z}\\x{85}\\x{1c}-\\x{1f}]+|[\\s\\p{Z}\\x{85}\\x{1c}-\\x{1f}]+$', '', 'g') = ''
+"""

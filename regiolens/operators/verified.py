@@ -70,3 +70,39 @@ def feed_audit(cards: DataFrame) -> DataFrame:
         F.when(F.size(urls) != F.size(alts), "caption_mismatch")))
     per_card = cards.select(F.explode(checks).alias("check"), "event_id")
     return dup.unionByName(per_card).distinct()
+
+
+def _sql_items(col: str) -> str:
+    from regiolens.operators.feed import SQL_EDGE_SPACE
+    return (f"list_filter(list_transform(string_split(coalesce({col}, ''), '|'), "
+            "lambda x: regexp_replace(x, " + SQL_EDGE_SPACE + ", '', 'g')), lambda x: x <> '')")
+
+
+# DuckDB statement computing verified_feed over the verified_cards view.
+VERIFIED_FEED_SQL = f"""
+WITH cards AS (SELECT DISTINCT * FROM verified_cards WHERE is_verified),
+     win AS (SELECT * FROM cards WHERE date >= (SELECT max(date) FROM cards) - INTERVAL 29 DAY)
+SELECT CAST(row_number() OVER (ORDER BY date DESC, event_id) AS INTEGER) AS place,
+       event_id, date, oblast, title, source_name,
+       CAST(len({_sql_items('image_urls')}) AS INTEGER) AS media
+FROM win
+"""
+
+# DuckDB statement computing verified_feed_summary over the verified_cards view.
+VERIFIED_FEED_SUMMARY_SQL = f"""
+WITH feed AS ({VERIFIED_FEED_SQL})
+SELECT count(*) AS cards, count(DISTINCT source_name) AS sources,
+       coalesce(sum(CASE WHEN place <= 4 THEN media END), 0) AS media_shown
+FROM feed
+"""
+
+# DuckDB statement computing explode_media over the verified_cards view.
+EXPLODE_MEDIA_SQL = f"""
+WITH cards AS (SELECT DISTINCT event_id, {_sql_items('image_urls')} AS u, {_sql_items('image_alts')} AS a
+               FROM (SELECT DISTINCT * FROM verified_cards)),
+     items AS (SELECT event_id, a, unnest(u[1:3]) AS url, unnest(range(0, len(u[1:3]))) AS position FROM cards)
+SELECT event_id, CAST(position AS INTEGER) AS position, url,
+       coalesce(a[position + 1], 'Event photo') AS caption,
+       CASE WHEN starts_with(url, 'assets/events/') THEN 'repository' ELSE 'remote' END AS kind
+FROM items
+"""

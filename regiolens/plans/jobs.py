@@ -21,121 +21,127 @@ REPORT_AS_OF = "2025-01-10 00:00:00"
 
 
 def _ws(spark: SparkSession, folder: str) -> Workspace:
+    """Workspace for jobs that combine several intermediates (materialized once)."""
     return Workspace(spark, folder)
 
 
+def _lazy(spark: SparkSession, folder: str) -> Workspace:
+    """Workspace for single-pass jobs: one plan, nothing written."""
+    return Workspace(spark, folder, materialize=False)
+
+
 # -- raw feed: fingerprints, rules, tokens ----------------------------------------
 def record_fingerprint(spark, folder):
-    return feed_ops.fingerprints(_ws(spark, folder).table("strike_feed"))
+    return feed_ops.fingerprints(_lazy(spark, folder).table("strike_feed"))
 
 
 def feed_duplicate_audit(spark, folder):
-    return _ws(spark, folder).feed.duplicates
+    return _lazy(spark, folder).feed.duplicates
 
 
 def category_rules(spark, folder):
-    return feed_ops.category_rules(_ws(spark, folder).table("strike_feed"))
+    return feed_ops.category_rules(_lazy(spark, folder).table("strike_feed"))
 
 
 def region_token_lists(spark, folder):
-    return feed_ops.token_lists(_ws(spark, folder).table("strike_feed"), "affected_region")
+    return feed_ops.token_lists(_lazy(spark, folder).table("strike_feed"), "affected_region")
 
 
 def alias_resolution(spark, folder):
-    ws = _ws(spark, folder)
+    ws = _lazy(spark, folder)
     return feed_ops.alias_resolution(ws.table("strike_feed"), ws.table("alert_intervals"), ws.aliases)
 
 
 # -- normalized feed ------------------------------------------------------------
 def feed_normalize(spark, folder):
-    return _ws(spark, folder).feed.events
+    return _lazy(spark, folder).feed.events
 
 
 def feed_region_links(spark, folder):
-    return _ws(spark, folder).feed.links
+    return _lazy(spark, folder).feed.links
 
 
 def feed_unmapped_tokens(spark, folder):
-    return _ws(spark, folder).feed.unmapped
+    return _lazy(spark, folder).feed.unmapped
 
 
 def feed_measures(spark, folder):
-    return _ws(spark, folder).feed.measures
+    return _lazy(spark, folder).feed.measures
 
 
 def feed_provenance(spark, folder):
-    return _ws(spark, folder).feed.provenance
+    return _lazy(spark, folder).feed.provenance
 
 
 def possible_duplicates(spark, folder):
     from regiolens.operators.dedup import possible_duplicates as flag
-    ws = _ws(spark, folder)
+    ws = _lazy(spark, folder)
     return flag(ws.feed.events, ws.aliases)
 
 
 def calendar_features(spark, folder):
-    return features.calendar_features(_ws(spark, folder).feed.events)
+    return features.calendar_features(_lazy(spark, folder).feed.events)
 
 
 def trailing_event_counts(spark, folder):
-    return features.trailing_event_counts(_ws(spark, folder).feed.events)
+    return features.trailing_event_counts(_lazy(spark, folder).feed.events)
 
 
 # -- rollups ----------------------------------------------------------------------
 def daily_totals(spark, folder):
-    return _ws(spark, folder).daily_totals
+    return _lazy(spark, folder).daily_totals
 
 
 def resolution_daily(spark, folder):
-    return _ws(spark, folder).resolution_daily
+    return _lazy(spark, folder).resolution_daily
 
 
 def pair_coverage(spark, folder):
-    f = _ws(spark, folder).feed
+    f = _lazy(spark, folder).feed
     return rollups.pair_coverage(f.events, f.measures)
 
 
 def region_daily(spark, folder):
-    return _ws(spark, folder).region_daily
+    return _lazy(spark, folder).region_daily
 
 
 def region_summary(spark, folder):
-    f = _ws(spark, folder).feed
+    f = _lazy(spark, folder).feed
     return rollups.region_summary(f.events, f.links)
 
 
 def category_summary(spark, folder):
-    return rollups.category_summary(_ws(spark, folder).feed.events)
+    return rollups.category_summary(_lazy(spark, folder).feed.events)
 
 
 def resolution_rates(spark, folder):
-    return rollups.resolution_rates(_ws(spark, folder).resolution_daily)
+    return rollups.resolution_rates(_lazy(spark, folder).resolution_daily)
 
 
 def category_mix(spark, folder):
-    f = _ws(spark, folder).feed
+    f = _lazy(spark, folder).feed
     return rollups.category_mix(f.events, f.measures, f.links)
 
 
 # -- context sources ----------------------------------------------------------------
 def region_polygons(spark, folder):
-    return polygon_summary(_ws(spark, folder).polygons)
+    return polygon_summary(_lazy(spark, folder).polygons)
 
 
 def aerial_incidents(spark, folder):
-    return _ws(spark, folder).aerial
+    return _lazy(spark, folder).aerial
 
 
 def point_in_region(spark, folder):
-    return _ws(spark, folder).located.select(*context.INCIDENT_KEY, "region")
+    return _lazy(spark, folder).located.select(*context.INCIDENT_KEY, "region")
 
 
 def incident_daily(spark, folder):
-    return _ws(spark, folder).incident_daily
+    return _lazy(spark, folder).incident_daily
 
 
 def interval_daily(spark, folder):
-    return _ws(spark, folder).interval_daily
+    return _lazy(spark, folder).interval_daily
 
 
 def source_coverage(spark, folder):
@@ -200,7 +206,7 @@ def region_day_context(spark, folder):
 
 # -- quality ----------------------------------------------------------------------------
 def validate_events(spark, folder):
-    return quality.validate_events(_ws(spark, folder).feed.events)
+    return quality.validate_events(_lazy(spark, folder).feed.events)
 
 
 def integrity_checks(spark, folder):
@@ -251,17 +257,17 @@ def quality_advice(spark, folder, as_of: str = REPORT_AS_OF):
 
 
 def certificate_audit(spark, folder):
-    return quality.certificate_defects(_ws(spark, folder).certificates)
+    return quality.certificate_defects(_lazy(spark, folder).certificates)
 
 
 def parse_failures(spark, folder):
-    ws = _ws(spark, folder)
+    ws = _lazy(spark, folder)
     return quality.parse_failures(ws.table("strike_feed"), ws.table("alert_intervals"),
                                   ws.table("incident_points"))
 
 
 def unmapped_token_counts(spark, folder):
-    f = _ws(spark, folder).feed
+    f = _lazy(spark, folder).feed
     return quality.unmapped_token_counts(f.unmapped, f.events)
 
 
@@ -314,25 +320,25 @@ def prevalence_baseline(spark, folder):
 
 # -- curated cards -----------------------------------------------------------------------------
 def verified_feed(spark, folder):
-    return verified.verified_feed(_ws(spark, folder).table("verified_cards"))
+    return verified.verified_feed(_lazy(spark, folder).table("verified_cards"))
 
 
 def verified_feed_summary(spark, folder):
     return verified.verified_feed_summary(verified.verified_feed(
-        _ws(spark, folder).table("verified_cards")))
+        _lazy(spark, folder).table("verified_cards")))
 
 
 def latest_per_region(spark, folder):
     return verified.latest_per_region(verified.verified_feed(
-        _ws(spark, folder).table("verified_cards")))
+        _lazy(spark, folder).table("verified_cards")))
 
 
 def explode_media(spark, folder):
-    return verified.explode_media(_ws(spark, folder).table("verified_cards"))
+    return verified.explode_media(_lazy(spark, folder).table("verified_cards"))
 
 
 def feed_audit(spark, folder):
-    return verified.feed_audit(_ws(spark, folder).table("verified_cards"))
+    return verified.feed_audit(_lazy(spark, folder).table("verified_cards"))
 
 
 

@@ -40,10 +40,14 @@ class Workspace:
     def aliases(self) -> DataFrame:
         return self.table("region_aliases")
 
+    @cached_property
+    def dictionary(self) -> AliasDictionary:
+        return AliasDictionary(self.aliases)
+
     @cached_property
     def feed(self) -> FeedTables:
         parsed = self.keep(parse_events(collapse(self.table("strike_feed"))), "feed-events")
-        tokens = self.keep(resolved_tokens(parsed, AliasDictionary(self.aliases)), "feed-tokens")
+        tokens = self.keep(resolved_tokens(parsed, self.dictionary), "feed-tokens")
         return feed_tables(parsed, tokens)
 
     @cached_property
@@ -77,7 +81,7 @@ class Workspace:
 
     @cached_property
     def alert_rows(self) -> DataFrame:
-        return context.alert_rows(self.table("alert_intervals"), self.aliases)
+        return context.alert_rows(self.table("alert_intervals"), self.dictionary)
 
     @cached_property
     def interval_daily(self) -> DataFrame:
