@@ -14,26 +14,19 @@ from pyspark.sql import functions as F
 from regiolens.functions.text import is_blank, strip
 
 _INSTANT = (
-    r"^(\d{4}-\d{2}-\d{2})"  # 1 date
-    r"(?:[ T](\d{2}:\d{2})"  # 2 hours and minutes
-    r"(?::(\d{2})(?:\.(\d+))?)?"  # 3 seconds, 4 fraction
-    r"(Z|[+-]\d{2}:\d{2})?)?$"  # 5 zone
+    r"^\d{4}-\d{2}-\d{2}"  # date
+    r"(?:[ T]\d{2}:\d{2}"  # hours and minutes
+    r"(?::\d{2}(?:\.\d{1,9})?)?"  # seconds and fraction
+    r"(?:Z|[+-]\d{2}:\d{2})?)?$"  # zone
 )
+# One strict pattern with optional sections; no zone means the session zone (UTC).
+_INSTANT_PATTERN = "yyyy-MM-dd[ HH:mm[:ss[.SSSSSSSSS]]][XXX]"
 
 
 def parse_instant(c: Column) -> Column:
     """Parse a mixed-form instant text to a UTC timestamp; NULL when unparsable."""
     t = strip(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, _INSTANT, i)
-
-    seconds = F.when(part(3) == "", F.lit("00")).otherwise(part(3))
-    fraction = F.rpad(F.substring(part(4), 1, 6), 6, "0")
-    zone = F.when(part(5) == "", F.lit("Z")).otherwise(part(5))
-    hm = F.when(part(2) == "", F.lit("00:00")).otherwise(part(2))
-    text = F.concat(part(1), F.lit(" "), hm, F.lit(":"), seconds, F.lit("."), fraction, zone)
-    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
+    parsed = F.try_to_timestamp(F.translate(t, "T", " "), F.lit(_INSTANT_PATTERN))
     return F.when(t.rlike(_INSTANT), parsed).cast("timestamp")
 
 

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware white space: the (?U) flag makes \s match every Unicode space.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space characters trimmed from values: ASCII controls \t \n \v \f \r, the
+# separators \x1c-\x1f, space, NEL, NBSP, the Unicode spaces U+1680, U+2000-U+200A,
+# line and paragraph separators, narrow NBSP, medium math space and ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip(c: Column) -> Column:
     """Trim leading and trailing white space of any kind (tabs, newlines, NBSP)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def is_blank(c: Column) -> Column:
