@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiolens.functions.text import norm_key, strip
-from regiolens.session import checked_broadcast
+from regiolens.session import checked_broadcast, guard
 
 
 class AliasDictionary:
@@ -21,8 +21,14 @@ class AliasDictionary:
                    .select(norm_key(F.col("alias")).alias("_alias_key"), F.col("region").alias("_alias_region"))
                    .dropDuplicates(["_alias_key"]))
         self.entries = checked_broadcast(entries)
-        self.regions = checked_broadcast(
-            aliases.where(F.col("region").isNotNull()).select(F.col("region").alias("_known")).distinct())
+        # canonical names with a 64-bit id, so that per-event aggregation over
+        # recognized regions uses fixed-width buffers; ids must not collide
+        known = (aliases.where(F.col("region").isNotNull()).select(F.col("region").alias("_known"))
+                 .distinct().withColumn("_known_id", F.xxhash64("_known")))
+        from pyspark.sql import Window
+        known = guard(known.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("_known_id"))),
+                      F.col("_n") > 1, "region id collision in the alias dictionary").drop("_n")
+        self.regions = checked_broadcast(known)
 
     def resolve(self, df: DataFrame, spelling: Column | str, out: str = "canonical",
                 flag: str | None = "recognized") -> DataFrame:
@@ -34,5 +40,11 @@ class AliasDictionary:
         if flag:
             res = (res.join(self.regions, F.col(out) == F.col("_known"), "left")
                       .withColumn(flag, F.col("_known").isNotNull())
+                      .withColumnRenamed("_known_id", f"{out}_id")
                       .drop("_known"))
         return res
+
+    def name_of(self, df: DataFrame, id_col: str, out: str) -> DataFrame:
+        """Add the canonical name ``out`` of region id ``id_col`` (NULL stays NULL)."""
+        return (df.join(self.regions, F.col(id_col) == F.col("_known_id"), "left")
+                  .withColumnRenamed("_known", out).drop("_known_id"))

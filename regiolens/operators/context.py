@@ -57,12 +57,13 @@ def alert_rows(alerts: DataFrame, aliases: DataFrame | AliasDictionary) -> DataF
     region or a parsable start are dropped; minutes are clipped to one day and
     stay NULL when the end is unknown.
     """
-    parsed = alerts.select(
+    distinct = (alerts.select("alert_id", "region", "started_at", "finished_at")
+                .where(F.col("region").isNotNull()).dropDuplicates(["alert_id"]))
+    parsed = distinct.select(
         "alert_id", "region",
         parse_instant(F.col("started_at")).alias("started_at"),
         parse_instant(F.col("finished_at")).alias("finished_at"))
-    parsed = parsed.where(F.col("region").isNotNull() & F.col("started_at").isNotNull())
-    parsed = parsed.dropDuplicates(["alert_id"])
+    parsed = parsed.where(F.col("started_at").isNotNull())
     dictionary = aliases if isinstance(aliases, AliasDictionary) else AliasDictionary(aliases)
     resolved = dictionary.resolve(parsed, "region", out="resolved", flag=None)
     minutes = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / 60_000_000.0

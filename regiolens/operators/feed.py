@@ -68,15 +68,48 @@ def collapse(raw: DataFrame) -> DataFrame:
 
 @dataclass
 class FeedTables:
-    """The normalized tables of one feed snapshot."""
-
-    parsed: DataFrame  # one row per event with every parsed attribute
-    events: DataFrame
-    links: DataFrame
-    unmapped: DataFrame
-    measures: DataFrame
-    provenance: DataFrame
-    duplicates: DataFrame
+    """The normalized tables of one feed snapshot.
+
+    ``full`` has one row per event with every parsed attribute and its
+    single recognized region (NULL unless exactly one); ``region_links`` and
+    ``unmapped_tokens`` hold the distinct recognized regions and unrecognized
+    spellings per event.
+    """
+
+    full: DataFrame
+    region_links: DataFrame
+    unmapped_tokens: DataFrame
+
+    @property
+    def events(self) -> DataFrame:
+        return self.full.select(
+            "event_id", "started_at", "ended_at", "region", "category",
+            F.lit(DEFAULT_CONFIDENCE).alias("confidence"), F.col("model").alias("description"))
+
+    @property
+    def links(self) -> DataFrame:
+        return self.region_links
+
+    @property
+    def unmapped(self) -> DataFrame:
+        return self.unmapped_tokens
+
+    @property
+    def measures(self) -> DataFrame:
+        return self.full.select("event_id", "category", F.col("model").alias("type"), "total", "resolved")
+
+    @property
+    def provenance(self) -> DataFrame:
+        return self.full.select(
+            "event_id", F.col("source").alias("source_reference"),
+            F.col("record_hash").alias("source_record_hash"),
+            F.col("event_id").cast("string").alias("source_event_id"))
+
+    @property
+    def duplicates(self) -> DataFrame:
+        return (self.full.where("copies > 1")
+                .select("record_hash", "time_start", "model", "source",
+                        F.col("copies").alias("duplicate_count")))
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {
@@ -86,6 +119,10 @@ class FeedTables:
         }
 
 
+EVENT_COLUMNS = ("event_id", "record_hash", "copies", "time_start", "model", "source",
+                 "started_at", "ended_at", "category", "total", "resolved")
+
+
 def parse_events(collapsed: DataFrame) -> DataFrame:
     parsed = collapsed.select(
         "event_id", "record_hash", "copies",
@@ -103,43 +140,32 @@ def parse_events(collapsed: DataFrame) -> DataFrame:
                           F.coalesce(F.col("time_start"), F.lit("NULL"))))
 
 
-def resolved_tokens(parsed: DataFrame, aliases: AliasDictionary) -> DataFrame:
-    """(event_id, pos, token, canonical, recognized) for every token of every event."""
-    exploded = parsed.select("event_id", F.posexplode("tokens").alias("pos", "token"))
-    return aliases.resolve(exploded, "token")
-
-
-def normalize_feed(raw: DataFrame, aliases_df: DataFrame) -> FeedTables:
+def feed_tables(parsed: DataFrame, aliases: AliasDictionary) -> FeedTables:
+    """Resolve each event's tokens into its region, links and unmapped spellings.
+
+    Tokens are exploded and resolved by broadcast joins.  When ``parsed`` is
+    partitioned by ``event_id`` (straight from ``collapse``) every regrouping
+    below reuses that partitioning, and all aggregation buffers are
+    fixed-width (the recognized region travels as a 64-bit id), so Spark
+    runs them as hash aggregates.
+    """
+    exploded = parsed.select(*EVENT_COLUMNS, F.explode_outer("tokens").alias("token"))
+    resolved = aliases.resolve(exploded, "token")
+    ids = resolved.groupBy(*EVENT_COLUMNS).agg(F.min("canonical_id").alias("_lo"),
+                                               F.max("canonical_id").alias("_hi"))
+    single = ids.withColumn("_rid", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")))
+    full = aliases.name_of(single, "_rid", "region").drop("_lo", "_hi", "_rid")
+    links = (resolved.where("recognized").select("event_id", F.col("canonical").alias("region"))
+             .distinct())
+    unmapped = (resolved.where(~F.col("recognized") & F.col("token").isNotNull())
+                .select("event_id", F.col("token").alias("raw_region")).distinct())
+    return FeedTables(full, links, unmapped)
+
+
+def normalize_feed(raw: DataFrame, aliases_df: DataFrame | AliasDictionary) -> FeedTables:
     """All normalized tables of a raw feed, as lazy DataFrames."""
-    parsed = parse_events(collapse(raw))
-    return feed_tables(parsed, resolved_tokens(parsed, AliasDictionary(aliases_df)))
-
-
-def feed_tables(parsed: DataFrame, tokens: DataFrame) -> FeedTables:
-    """Derive the normalized tables from parsed events and their resolved tokens."""
-    links = (tokens.where("recognized")
-             .select("event_id", F.col("canonical").alias("region"))
-             .dropDuplicates(["event_id", "region"]))
-    unmapped = (tokens.where(~F.col("recognized"))
-                .select("event_id", F.col("token").alias("raw_region"))
-                .dropDuplicates(["event_id", "raw_region"]))
-    single = (links.groupBy("event_id")
-              .agg(F.count(F.lit(1)).alias("_n"), F.min("region").alias("_region"))
-              .where("_n = 1").select("event_id", F.col("_region").alias("region")))
-    events = (parsed.join(single, "event_id", "left")
-              .select("event_id", "started_at", "ended_at", "region", "category",
-                      F.lit(DEFAULT_CONFIDENCE).alias("confidence"),
-                      F.col("model").alias("description")))
-    measures = parsed.select("event_id", "category", F.col("model").alias("type"),
-                             "total", "resolved")
-    provenance = parsed.select(
-        "event_id", F.col("source").alias("source_reference"),
-        F.col("record_hash").alias("source_record_hash"),
-        F.col("event_id").cast("string").alias("source_event_id"))
-    duplicates = (parsed.where("copies > 1")
-                  .select("record_hash", "time_start", "model", "source",
-                          F.col("copies").alias("duplicate_count")))
-    return FeedTables(parsed, events, links, unmapped, measures, provenance, duplicates)
+    aliases = aliases_df if isinstance(aliases_df, AliasDictionary) else AliasDictionary(aliases_df)
+    return feed_tables(parse_events(collapse(raw)), aliases)
 
 
 def fingerprints(raw: DataFrame) -> DataFrame:

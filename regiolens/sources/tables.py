@@ -20,9 +20,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one table.
+
+    With ``spread``, an input that scans into fewer partitions than the
+    cluster has cores (one small file) is spread round-robin over the cores,
+    so per-row parsing and hashing run in parallel.  Large inputs already
+    scan into many partitions and are left untouched.  Used for the raw fact
+    tables; dimensions and order-sensitive tables are read as they are.
+    """
     utc(spark)
-    return spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def require_columns(df: DataFrame, required: Iterable[str], what: str) -> DataFrame:

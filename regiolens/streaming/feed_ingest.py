@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regiolens.operators.aliases import AliasDictionary
-from regiolens.operators.feed import (collapse, feed_tables, fingerprint, parse_events,
-                                      resolved_tokens)
+from regiolens.operators.feed import collapse, feed_tables, fingerprint, parse_events
 from regiolens.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
 
 TABLES = ("events", "event_regions", "unmapped_regions", "measures", "provenance")
@@ -40,13 +39,12 @@ def _ingest_batch(spark: SparkSession, aliases: DataFrame, target: str):
         known = read_batches(spark, f"{target}/events", before=batch_id)
         if known is not None:
             collapsed = collapsed.join(known.select("event_id"), "event_id", "left_anti")
-        parsed = parse_events(collapsed).persist()
-        try:
-            tables = feed_tables(parsed, resolved_tokens(parsed, AliasDictionary(aliases))).as_dict()
-            for name in TABLES:
-                write_batch(tables[name], f"{target}/{name}", batch_id)
-        finally:
-            parsed.unpersist()
+        write_batch(parse_events(collapsed), f"{target}/parsed", batch_id)
+        parsed = read_batches(spark, f"{target}/parsed").where(
+            F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+        tables = feed_tables(parsed, AliasDictionary(aliases)).as_dict()
+        for name in TABLES:
+            write_batch(tables[name], f"{target}/{name}", batch_id)
     return run
 
 
