@@ -3,7 +3,12 @@
 A spelling resolves by looking up its trimmed, lower-cased text among the
 dictionary aliases; a miss keeps the trimmed spelling.  A resolved name is
 *recognized* when it is one of the dictionary's canonical region names.
-The dictionary is a small dimension and is broadcast after a size check.
+
+The dictionary is a dimension.  When it holds at most ``MAP_ENTRY_LIMIT``
+aliases (checked by one bounded collect), it travels with the plan as map
+values and small broadcast tables, and lookups run inside each row.  A larger
+dictionary stays a DataFrame and is joined (Spark broadcasts it only when its
+measured size allows).
 """
 
 from __future__ import annotations
@@ -12,28 +17,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiolens.functions.text import norm_key, strip
-from regiolens.session import checked_broadcast, guard
+
+# Largest dictionary resolved through in-row maps; larger ones are joined.
+MAP_ENTRY_LIMIT = 20_000
 
 
 class AliasDictionary:
     def __init__(self, aliases: DataFrame):
+        spark = aliases.sparkSession
         entries = (aliases.where(F.col("alias").isNotNull() & F.col("region").isNotNull())
-                   .select(norm_key(F.col("alias")).alias("_alias_key"), F.col("region").alias("_alias_region"))
+                   .select(norm_key(F.col("alias")).alias("_alias_key"),
+                           F.col("region").alias("_alias_region"))
                    .dropDuplicates(["_alias_key"]))
-        self.entries = checked_broadcast(entries)
         # canonical names with a 64-bit id, so that per-event aggregation over
-        # recognized regions uses fixed-width buffers; ids must not collide
+        # recognized regions uses fixed-width buffers
         known = (aliases.where(F.col("region").isNotNull()).select(F.col("region").alias("_known"))
                  .distinct().withColumn("_known_id", F.xxhash64("_known")))
-        from pyspark.sql import Window
-        known = guard(known.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("_known_id"))),
-                      F.col("_n") > 1, "region id collision in the alias dictionary").drop("_n")
-        self.regions = checked_broadcast(known)
+        rows = entries.limit(MAP_ENTRY_LIMIT + 1).collect()
+        self.small = len(rows) <= MAP_ENTRY_LIMIT
+        if self.small:
+            names = known.collect()
+            if len({r["_known_id"] for r in names}) != len(names):
+                raise ValueError("region id collision in the alias dictionary")
+            self._pairs = [(r["_alias_key"], r["_alias_region"]) for r in rows]
+            self._names = [r["_known"] for r in names]
+            self.entries = F.broadcast(spark.createDataFrame(rows, entries.schema))
+            self.regions = F.broadcast(spark.createDataFrame(names, known.schema))
+        else:
+            self.entries, self.regions = entries, known
+
+    def maps(self) -> tuple[Column, Column] | None:
+        """(alias -> canonical, canonical -> true) map values; None for a large dictionary."""
+        if not self.small:
+            return None
+        alias_map = F.create_map(*[F.lit(x) for pair in self._pairs for x in pair])
+        known_map = F.create_map(*[F.lit(x) for k in self._names for x in (k, True)])
+        return alias_map.cast("map<string,string>"), known_map.cast("map<string,boolean>")
 
     def resolve(self, df: DataFrame, spelling: Column | str, out: str = "canonical",
                 flag: str | None = "recognized") -> DataFrame:
         """Add ``out`` (canonical name) and optionally ``flag`` (recognized)."""
         sp = F.col(spelling) if isinstance(spelling, str) else spelling
+        maps = self.maps()
+        if maps is not None:
+            alias_map, known_map = maps
+            res = df.withColumn(out, F.coalesce(F.try_element_at(alias_map, norm_key(sp)), strip(sp)))
+            if flag:
+                res = (res.withColumn(flag, F.coalesce(F.try_element_at(known_map, F.col(out)), F.lit(False)))
+                       .withColumn(f"{out}_id", F.when(F.col(flag), F.xxhash64(F.col(out)))))
+            return res
         res = (df.join(self.entries, norm_key(sp) == F.col("_alias_key"), "left")
                  .withColumn(out, F.coalesce(F.col("_alias_region"), strip(sp)))
                  .drop("_alias_key", "_alias_region"))

@@ -140,7 +140,51 @@ def parse_events(collapsed: DataFrame) -> DataFrame:
                           F.coalesce(F.col("time_start"), F.lit("NULL"))))
 
 
+def _in_row_tables(parsed: DataFrame, alias_map, known_map) -> FeedTables:
+    """Resolve tokens inside each row through small dictionary maps."""
+    def canon(t):
+        return F.coalesce(F.try_element_at(alias_map, F.lower(t)), t)
+
+    def known(c):
+        return F.coalesce(F.try_element_at(known_map, c), F.lit(False))
+
+    regions = F.array_distinct(F.filter(F.transform("tokens", canon), known))
+    unmapped = F.array_distinct(F.filter("tokens", lambda t: ~known(canon(t))))
+    full = parsed.select(*EVENT_COLUMNS, regions.alias("_regions"), unmapped.alias("_unmapped"))
+    return _tables_from_arrays(full)
+
+
+def _tables_from_arrays(full: DataFrame) -> FeedTables:
+    events = full.withColumn("region", F.when(F.size("_regions") == 1, F.col("_regions")[0]))
+    links = full.select("event_id", F.explode("_regions").alias("region"))
+    unmapped = full.select("event_id", F.explode("_unmapped").alias("raw_region"))
+    return FeedTables(events, links, unmapped)
+
+
+def with_region_arrays(parsed: DataFrame, aliases: AliasDictionary) -> DataFrame | None:
+    """One row per event with ``_regions`` and ``_unmapped`` arrays (small dictionaries only)."""
+    maps = aliases.maps()
+    if maps is None:
+        return None
+    tables = _in_row_tables(parsed, *maps)
+    return tables.full.drop("region")
+
+
 def feed_tables(parsed: DataFrame, aliases: AliasDictionary) -> FeedTables:
+    """Resolve every event's tokens into its region, links and unmapped spellings.
+
+    A dictionary within the checked size bound resolves inside each row (no
+    join, no regrouping); a larger one goes through ``joined_feed_tables``.
+    """
+    if "_regions" in parsed.columns:
+        return _tables_from_arrays(parsed)
+    maps = aliases.maps()
+    if maps is not None:
+        return _in_row_tables(parsed, *maps)
+    return joined_feed_tables(parsed, aliases)
+
+
+def joined_feed_tables(parsed: DataFrame, aliases: AliasDictionary) -> FeedTables:
     """Resolve each event's tokens into its region, links and unmapped spellings.
 
     Tokens are exploded and resolved by broadcast joins.  When ``parsed`` is

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from regiolens.operators import context, features, periods, regions, rollups
 from regiolens.operators.aliases import AliasDictionary
-from regiolens.operators.feed import FeedTables, collapse, feed_tables, parse_events
+from regiolens.operators.feed import FeedTables, collapse, feed_tables, parse_events, with_region_arrays
 from regiolens.session import truncate_lineage, utc
 from regiolens.sources.geojson import region_polygons
 from regiolens.sources.tables import read_table
@@ -32,8 +32,8 @@ class Workspace:
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         return truncate_lineage(self.spark, df, name) if self.materialize else df
 
-    def table(self, name: str, spread: bool = False) -> DataFrame:
-        return read_table(self.spark, self.folder, name, spread)
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.folder, name)
 
     # -- primary feed ---------------------------------------------------------
     @cached_property
@@ -46,8 +46,9 @@ class Workspace:
 
     @cached_property
     def feed(self) -> FeedTables:
-        parsed = self.keep(parse_events(collapse(self.table("strike_feed", spread=True))), "feed-events")
-        return feed_tables(parsed, self.dictionary)
+        parsed = parse_events(collapse(self.table("strike_feed")))
+        full = with_region_arrays(parsed, self.dictionary)
+        return feed_tables(self.keep(parsed if full is None else full, "feed-events"), self.dictionary)
 
     @cached_property
     def daily_totals(self) -> DataFrame:
@@ -68,7 +69,7 @@ class Workspace:
 
     @cached_property
     def aerial(self) -> DataFrame:
-        return context.aerial_incidents(self.table("incident_points", spread=True))
+        return context.aerial_incidents(self.table("incident_points"))
 
     @cached_property
     def located(self) -> DataFrame:
@@ -80,7 +81,7 @@ class Workspace:
 
     @cached_property
     def alert_rows(self) -> DataFrame:
-        return context.alert_rows(self.table("alert_intervals", spread=True), self.dictionary)
+        return context.alert_rows(self.table("alert_intervals"), self.dictionary)
 
     @cached_property
     def interval_daily(self) -> DataFrame:

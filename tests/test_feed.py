@@ -80,3 +80,19 @@ def test_alias_resolution_ignores_case_and_padding(spark):
     assert got["Birchton"].canonical == "Amber Province"
     assert got["Zed"].canonical == "Zed" and not got["Zed"].recognized
     assert got["AMBER"].occurrences == 1
+
+
+def test_join_path_equals_in_row_path(spark, data_dir):
+    import os
+
+    from regiolens.operators.aliases import AliasDictionary
+    from regiolens.operators.feed import collapse, feed_tables, joined_feed_tables, parse_events
+    from regiolens.sources.tables import read_table
+
+    folder = os.path.join(data_dir, "sf0.001")
+    parsed = parse_events(collapse(read_table(spark, folder, "strike_feed")))
+    aliases = AliasDictionary(read_table(spark, folder, "region_aliases"))
+    a, b = feed_tables(parsed, aliases), joined_feed_tables(parsed, aliases)
+    for name in ("events", "event_regions", "unmapped_regions", "measures"):
+        x, y = a.as_dict()[name], b.as_dict()[name]
+        assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
