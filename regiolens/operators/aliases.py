@@ -34,9 +34,9 @@ class AliasDictionary:
         known = (aliases.where(F.col("region").isNotNull()).select(F.col("region").alias("_known"))
                  .distinct().withColumn("_known_id", F.xxhash64("_known")))
         rows = entries.limit(MAP_ENTRY_LIMIT + 1).collect()
-        self.small = len(rows) <= MAP_ENTRY_LIMIT
+        names = known.limit(MAP_ENTRY_LIMIT + 1).collect() if len(rows) <= MAP_ENTRY_LIMIT else []
+        self.small = len(rows) <= MAP_ENTRY_LIMIT and len(names) <= MAP_ENTRY_LIMIT
         if self.small:
-            names = known.collect()
             if len({r["_known_id"] for r in names}) != len(names):
                 raise ValueError("region id collision in the alias dictionary")
             self._pairs = [(r["_alias_key"], r["_alias_region"]) for r in rows]
@@ -44,6 +44,11 @@ class AliasDictionary:
             self.entries = F.broadcast(spark.createDataFrame(rows, entries.schema))
             self.regions = F.broadcast(spark.createDataFrame(names, known.schema))
         else:
+            from pyspark.sql import Window
+
+            from regiolens.session import guard
+            counted = known.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("_known_id")))
+            known = guard(counted, F.col("_n") > 1, "region id collision in the alias dictionary").drop("_n")
             self.entries, self.regions = entries, known
 
     def maps(self) -> tuple[Column, Column] | None:

@@ -96,3 +96,20 @@ def test_join_path_equals_in_row_path(spark, data_dir):
     for name in ("events", "event_regions", "unmapped_regions", "measures"):
         x, y = a.as_dict()[name], b.as_dict()[name]
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
+
+
+def test_large_dictionary_path(spark, data_dir, monkeypatch):
+    import os
+
+    from regiolens.operators import aliases as alias_module
+    from regiolens.operators.feed import normalize_feed
+    from regiolens.sources.tables import read_table
+
+    folder = os.path.join(data_dir, "sf0.001")
+    raw, al = read_table(spark, folder, "strike_feed"), read_table(spark, folder, "region_aliases")
+    small = normalize_feed(raw, al).as_dict()
+    monkeypatch.setattr(alias_module, "MAP_ENTRY_LIMIT", 5)
+    large = normalize_feed(raw, al).as_dict()
+    for name in ("events", "event_regions", "unmapped_regions"):
+        assert small[name].exceptAll(large[name]).count() == 0
+        assert large[name].exceptAll(small[name]).count() == 0
