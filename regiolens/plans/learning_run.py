@@ -108,7 +108,8 @@ def learning_report(ws: Workspace, champion_path: str | None = None) -> DataFram
             F.col("verified_rows").cast("bigint"), F.col("unknown_rows").cast("bigint"),
             null_d.alias("candidate_brier"), null_d.alias("candidate_ap"),
             null_d.alias("baseline_brier"), null_d.alias("baseline_ap"),
-            F.lit(False).alias("beats_baseline"), F.lit(False).alias("model_ready"))
+            F.lit(False).alias("beats_baseline"), F.lit(False).alias("model_ready"),
+            F.lit(False).alias("_promote"), F.lit(None).cast("string").alias("_candidate_path"))
     cand = fit_candidate(ws)
     test_start = cand.split.where(F.col("part") == "test").select(F.min("day")).scalar()
     cm = learning.metric_scalars(learning.classifier_metrics(cand.scores))
@@ -139,9 +140,30 @@ def learning_report(ws: Workspace, champion_path: str | None = None) -> DataFram
         .withColumn("_candidate_path", F.lit(cand.model_path))
 
 
-def learning_cycle(spark, folder: str) -> DataFrame:
-    """The weekly learning run over the table folder (no champion registered)."""
-    rep = learning_report(Workspace(spark, folder))
+
+
+
+def learning_cycle(spark, folder: str, registry_root: str | None = None) -> DataFrame:
+    """The weekly learning run over the table folder.
+
+    The panel is written (materialized) by the workspace and the report is
+    written to the shared folder.  With ``registry_root``, the current
+    champion is the newest published entry there, and a promoted candidate
+    is published as the new champion; the previous entry is never touched.
+    """
+    from regiolens.sources import sinks
+
+    ws = Workspace(spark, folder)
+    champion = None
+    if registry_root is not None:
+        latest = sinks.latest_snapshot(ws.spark, registry_root)
+        if latest is not None:
+            champion = ws.spark.read.json(f"{latest}/{sinks.MANIFEST}").first()["model_path"]
+    rep = ws.keep(learning_report(ws, champion), "learning-report")
+    row = rep.first()
+    if registry_root is not None and row["status"] == "trained" and row["_promote"]:
+        entry = rep.select(F.col("_candidate_path").alias("model_path"))
+        sinks.publish({}, entry, registry_root)
     return rep.drop(*[c for c in rep.columns if c.startswith("_")])
 
 
