@@ -41,7 +41,7 @@ def test_point_in_region_holes_boundaries_and_parts(spark):
 
 
 def _brute_force(points, polygons):
-    """Reference even-odd test in plain Python."""
+    """Brute-force even-odd test in plain Python."""
     def on_seg(px, py, a, b):
         cross = (px - a[0]) * (b[1] - a[1]) - (py - a[1]) * (b[0] - a[0])
         return cross == 0 and min(a[0], b[0]) <= px <= max(a[0], b[0]) and min(a[1], b[1]) <= py <= max(a[1], b[1])
