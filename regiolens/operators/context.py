@@ -78,3 +78,32 @@ def interval_daily(rows: DataFrame) -> DataFrame:
     return (rows.groupBy("day", "region")
             .agg(F.count(F.lit(1)).alias("alert_count"),
                  F.coalesce(F.sum("minutes"), F.lit(0.0)).alias("alert_minutes")))
+
+
+def _sql_instant(col: str) -> str:
+    from regiolens.operators.feed import SQL_EDGE_SPACE
+    t = f"regexp_replace({col}, {SQL_EDGE_SPACE}, '', 'g')"
+    pattern = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?)?$"
+    return (f"CASE WHEN regexp_full_match({t}, '{pattern}') "
+            f"THEN timezone('UTC', try_cast(replace({t}, 'T', ' ') AS TIMESTAMPTZ)) END")
+
+
+# DuckDB statement computing interval_daily over the alert_intervals and region_aliases views.
+INTERVAL_DAILY_SQL = f"""
+WITH aliases AS (
+  SELECT lower(regexp_replace(alias, '^\\s+|\\s+$', '', 'g')) AS k, min(region) AS region
+  FROM region_aliases GROUP BY 1),
+alerts AS (
+  SELECT alert_id, region, {_sql_instant('started_at')} AS s, {_sql_instant('finished_at')} AS f
+  FROM (SELECT DISTINCT alert_id, region, started_at, finished_at FROM alert_intervals
+        WHERE region IS NOT NULL)),
+resolved AS (
+  SELECT coalesce(a.region, regexp_replace(x.region, '^[\\s\\p{{Z}}\\x{{85}}\\x{{1c}}-\\x{{1f}}]+|[\\s\\p{{Z}}\\x{{85}}\\x{{1c}}-\\x{{1f}}]+$', '', 'g')) AS region,
+         CAST(x.s AS DATE) AS day,
+         CASE WHEN x.f IS NOT NULL THEN least(greatest((epoch_us(x.f) - epoch_us(x.s)) / 60000000.0, 0.0), 1440.0) END AS minutes
+  FROM alerts x LEFT JOIN aliases a
+    ON a.k = lower(regexp_replace(x.region, '^[\\s\\p{{Z}}\\x{{85}}\\x{{1c}}-\\x{{1f}}]+|[\\s\\p{{Z}}\\x{{85}}\\x{{1c}}-\\x{{1f}}]+$', '', 'g'))
+  WHERE x.s IS NOT NULL)
+SELECT day, region, count(*) AS alert_count, coalesce(sum(minutes), 0.0) AS alert_minutes
+FROM resolved GROUP BY day, region
+"""

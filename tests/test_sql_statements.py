@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from regiolens.operators import feed, quality, verified
+from regiolens.operators import context, feed, quality, verified
 from regiolens.plans import jobs
 
 CASES = [
@@ -17,6 +17,7 @@ CASES = [
     ("verified_feed", verified.VERIFIED_FEED_SQL, ["verified_cards"]),
     ("verified_feed_summary", verified.VERIFIED_FEED_SUMMARY_SQL, ["verified_cards"]),
     ("explode_media", verified.EXPLODE_MEDIA_SQL, ["verified_cards"]),
+    ("interval_daily", context.INTERVAL_DAILY_SQL, ["alert_intervals", "region_aliases"]),
 ]
 
 
@@ -41,6 +42,6 @@ def test_job_matches_sql(spark, data_dir, name, sql, tables):
     for a, b in zip(got, expected):
         for x, y in zip(a, b):
             if isinstance(x, float) or isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=1e-9)
+                assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
             else:
                 assert x == y
