@@ -331,3 +331,26 @@ UNION ALL
 SELECT 'blank_reference', region, day FROM observation_days
 WHERE source_reference IS NULL OR regexp_replace(source_reference, '^[\\s\\p{Z}\\x{85}\\x{1c}-\\x{1f}]+|[\\s\\p{Z}\\x{85}\\x{1c}-\\x{1f}]+$', '', 'g') = ''
 """
+
+
+def _parse_failure_sql(table: str, column: str) -> str:
+    from regiolens.operators.context import _sql_instant
+    from regiolens.operators.feed import SQL_EDGE_SPACE
+    blank = f"({column} IS NULL OR regexp_replace({column}, {SQL_EDGE_SPACE}, '', 'g') = '')"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {blank}) AS missing, "
+            f"count(*) FILTER (WHERE NOT {blank} AND {_sql_instant(column)} IS NULL) AS unparsable "
+            f"FROM {table}")
+
+
+def _coordinate_sql(column: str) -> str:
+    return (f"SELECT 'incident_points' AS table_name, '{column}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {column} IS NULL OR isnan({column})) AS missing, 0 AS unparsable "
+            f"FROM incident_points")
+
+
+# DuckDB statement computing parse_failures over strike_feed, alert_intervals and incident_points.
+PARSE_FAILURES_SQL = "\nUNION ALL\n".join(
+    [_parse_failure_sql("strike_feed", "time_start"), _parse_failure_sql("strike_feed", "time_end"),
+     _parse_failure_sql("alert_intervals", "started_at"), _parse_failure_sql("alert_intervals", "finished_at"),
+     _parse_failure_sql("incident_points", "datetime"), _coordinate_sql("lon"), _coordinate_sql("lat")])

@@ -18,6 +18,7 @@ CASES = [
     ("verified_feed_summary", verified.VERIFIED_FEED_SUMMARY_SQL, ["verified_cards"]),
     ("explode_media", verified.EXPLODE_MEDIA_SQL, ["verified_cards"]),
     ("interval_daily", context.INTERVAL_DAILY_SQL, ["alert_intervals", "region_aliases"]),
+    ("parse_failures", quality.PARSE_FAILURES_SQL, ["strike_feed", "alert_intervals", "incident_points"]),
 ]
 
 
