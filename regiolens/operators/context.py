@@ -107,3 +107,19 @@ resolved AS (
 SELECT day, region, count(*) AS alert_count, coalesce(sum(minutes), 0.0) AS alert_minutes
 FROM resolved GROUP BY day, region
 """
+
+
+# DuckDB statement computing aerial_incidents over the incident_points view.
+AERIAL_INCIDENTS_SQL = f"""
+WITH tagged AS (
+  SELECT {_sql_instant('datetime')} AS occurred_at,
+         CASE WHEN isnan(lon) THEN NULL ELSE lon END AS lon,
+         CASE WHEN isnan(lat) THEN NULL ELSE lat END AS lat,
+         event_type, headline,
+         CAST(list_contains(string_split(coalesce(event_type, ''), '|'), 'uav') AS INTEGER) AS uav,
+         CAST(list_contains(string_split(coalesce(event_type, ''), '|'), 'airstrike') AS INTEGER) AS airstrike
+  FROM incident_points)
+SELECT DISTINCT occurred_at, lon, lat, event_type, headline, uav, airstrike
+FROM tagged
+WHERE (uav = 1 OR airstrike = 1) AND occurred_at IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL
+"""

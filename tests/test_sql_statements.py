@@ -19,6 +19,7 @@ CASES = [
     ("explode_media", verified.EXPLODE_MEDIA_SQL, ["verified_cards"]),
     ("interval_daily", context.INTERVAL_DAILY_SQL, ["alert_intervals", "region_aliases"]),
     ("parse_failures", quality.PARSE_FAILURES_SQL, ["strike_feed", "alert_intervals", "incident_points"]),
+    ("aerial_incidents", context.AERIAL_INCIDENTS_SQL, ["incident_points"]),
 ]
 
 
