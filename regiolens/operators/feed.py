@@ -281,3 +281,13 @@ SELECT model,
 FROM strike_feed
 GROUP BY model
 """
+
+# DuckDB statement computing category_summary: distinct events (fingerprints) per category.
+CATEGORY_SUMMARY_SQL = (
+    "WITH f AS (" + RECORD_FINGERPRINT_SQL + "), "
+    "c AS (SELECT event_id, CASE "
+    "WHEN lower(coalesce(model, '')) SIMILAR TO '.*(uav|shahed|geran|gerbera|drone).*' THEN 'uav' "
+    "WHEN lower(coalesce(model, '')) SIMILAR TO '.*(kab|guided bomb).*' THEN 'guided_bomb' "
+    "ELSE 'missile' END AS category FROM f) "
+    "SELECT category, count(DISTINCT event_id) AS events FROM c GROUP BY category"
+)

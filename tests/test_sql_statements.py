@@ -20,6 +20,7 @@ CASES = [
     ("interval_daily", context.INTERVAL_DAILY_SQL, ["alert_intervals", "region_aliases"]),
     ("parse_failures", quality.PARSE_FAILURES_SQL, ["strike_feed", "alert_intervals", "incident_points"]),
     ("aerial_incidents", context.AERIAL_INCIDENTS_SQL, ["incident_points"]),
+    ("category_summary", feed.CATEGORY_SUMMARY_SQL, ["strike_feed"]),
 ]
 
 
