@@ -291,3 +291,39 @@ CATEGORY_SUMMARY_SQL = (
     "ELSE 'missile' END AS category FROM f) "
     "SELECT category, count(DISTINCT event_id) AS events FROM c GROUP BY category"
 )
+
+
+def _sql_integer(col: str) -> str:
+    t = "regexp_replace(" + col + ", " + SQL_EDGE_SPACE + ", '', 'g')"
+    v = "CASE WHEN regexp_full_match(" + t + r", '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') " \
+        "THEN try_cast(" + t + " AS DOUBLE) END"
+    return f"CASE WHEN ({v}) = floor({v}) THEN try_cast({v} AS BIGINT) END"
+
+
+def _feed_events_sql() -> str:
+    from regiolens.operators.context import _sql_instant
+    payload = ", ".join(f"'{c}=' || {_sql_strip(c)}" for c in _FEED_COLUMNS_BY_NAME)
+    return (
+        "WITH h AS (SELECT sha256(concat_ws('\\x1f', " + payload + ")) AS record_hash, * FROM strike_feed), "
+        "e AS (SELECT DISTINCT ON (record_hash) "
+        "CAST(('0x' || substr(record_hash, 1, 15))::UBIGINT AS BIGINT) AS event_id, model, "
+        + _sql_instant("time_start") + " AS started_at, "
+        + _sql_integer("launched") + " AS total, " + _sql_integer("destroyed") + " AS resolved, "
+        "CASE WHEN lower(coalesce(model, '')) SIMILAR TO '.*(uav|shahed|geran|gerbera|drone).*' THEN 'uav' "
+        "WHEN lower(coalesce(model, '')) SIMILAR TO '.*(kab|guided bomb).*' THEN 'guided_bomb' "
+        "ELSE 'missile' END AS category FROM h ORDER BY record_hash) "
+    )
+
+
+# DuckDB statement computing feed_measures over the strike_feed view.
+FEED_MEASURES_SQL = _feed_events_sql() + "SELECT event_id, category, model AS type, total, resolved FROM e"
+
+# DuckDB statement computing daily_totals over the strike_feed view.
+DAILY_TOTALS_SQL = _feed_events_sql() + (
+    "SELECT CAST(started_at AS DATE) AS day, count(DISTINCT event_id) AS events, "
+    "coalesce(sum(total), 0) AS total, coalesce(sum(resolved), 0) AS resolved, "
+    "count(DISTINCT event_id) FILTER (WHERE category = 'uav') AS uav_events, "
+    "count(DISTINCT event_id) FILTER (WHERE category = 'guided_bomb') AS guided_bomb_events, "
+    "count(DISTINCT event_id) FILTER (WHERE category = 'missile') AS missile_events "
+    "FROM e GROUP BY 1"
+)

@@ -21,6 +21,8 @@ CASES = [
     ("parse_failures", quality.PARSE_FAILURES_SQL, ["strike_feed", "alert_intervals", "incident_points"]),
     ("aerial_incidents", context.AERIAL_INCIDENTS_SQL, ["incident_points"]),
     ("category_summary", feed.CATEGORY_SUMMARY_SQL, ["strike_feed"]),
+    ("feed_measures", feed.FEED_MEASURES_SQL, ["strike_feed"]),
+    ("daily_totals", feed.DAILY_TOTALS_SQL, ["strike_feed"]),
 ]
 
 
