@@ -327,3 +327,25 @@ DAILY_TOTALS_SQL = _feed_events_sql() + (
     "count(DISTINCT event_id) FILTER (WHERE category = 'missile') AS missile_events "
     "FROM e GROUP BY 1"
 )
+
+_VALID_PAIR_SQL = "total IS NOT NULL AND resolved IS NOT NULL AND resolved >= 0 AND resolved <= total"
+
+# DuckDB statement computing resolution_daily over the strike_feed view.
+RESOLUTION_DAILY_SQL = _feed_events_sql() + (
+    "SELECT CAST(started_at AS DATE) AS day, category, sum(total) AS total, sum(resolved) AS resolved, "
+    "sum(total) - sum(resolved) AS difference, count(*) AS rows FROM e WHERE " + _VALID_PAIR_SQL
+    + " GROUP BY 1, 2"
+)
+
+# DuckDB statement computing pair_coverage over the strike_feed view.
+PAIR_COVERAGE_SQL = _feed_events_sql() + (
+    "SELECT count(*) AS measure_rows, count(*) FILTER (WHERE " + _VALID_PAIR_SQL + ") AS comparable_rows, "
+    "count(*) - count(*) FILTER (WHERE " + _VALID_PAIR_SQL + ") AS excluded_rows FROM e"
+)
+
+# DuckDB statement computing calendar_features over the strike_feed view.
+CALENDAR_FEATURES_SQL = _feed_events_sql() + (
+    "SELECT event_id, CAST(hour(started_at) AS INTEGER) AS hour, "
+    "CAST(isodow(started_at) - 1 AS INTEGER) AS weekday, CAST(month(started_at) AS INTEGER) AS month "
+    "FROM e WHERE started_at IS NOT NULL"
+)

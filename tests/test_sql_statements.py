@@ -23,6 +23,9 @@ CASES = [
     ("category_summary", feed.CATEGORY_SUMMARY_SQL, ["strike_feed"]),
     ("feed_measures", feed.FEED_MEASURES_SQL, ["strike_feed"]),
     ("daily_totals", feed.DAILY_TOTALS_SQL, ["strike_feed"]),
+    ("resolution_daily", feed.RESOLUTION_DAILY_SQL, ["strike_feed"]),
+    ("pair_coverage", feed.PAIR_COVERAGE_SQL, ["strike_feed"]),
+    ("calendar_features", feed.CALENDAR_FEATURES_SQL, ["strike_feed"]),
 ]
 
 
