@@ -349,3 +349,14 @@ CALENDAR_FEATURES_SQL = _feed_events_sql() + (
     "CAST(isodow(started_at) - 1 AS INTEGER) AS weekday, CAST(month(started_at) AS INTEGER) AS month "
     "FROM e WHERE started_at IS NOT NULL"
 )
+
+# DuckDB statement computing feed_provenance over the strike_feed view.
+FEED_PROVENANCE_SQL = (
+    "WITH f AS (SELECT DISTINCT record_hash, event_id, source FROM ("
+    "SELECT sha256(concat_ws('\\x1f', "
+    + ", ".join(f"'{c}=' || {_sql_strip(c)}" for c in _FEED_COLUMNS_BY_NAME)
+    + ")) AS record_hash, source FROM strike_feed) "
+    "CROSS JOIN LATERAL (SELECT CAST(('0x' || substr(record_hash, 1, 15))::UBIGINT AS BIGINT) AS event_id)) "
+    "SELECT event_id, min(source) AS source_reference, record_hash AS source_record_hash, "
+    "CAST(event_id AS VARCHAR) AS source_event_id FROM f GROUP BY event_id, record_hash"
+)

@@ -106,3 +106,11 @@ SELECT event_id, CAST(position AS INTEGER) AS position, url,
        CASE WHEN starts_with(url, 'assets/events/') THEN 'repository' ELSE 'remote' END AS kind
 FROM items
 """
+
+# DuckDB statement computing latest_per_region over the verified_cards view.
+LATEST_PER_REGION_SQL = f"""
+WITH feed AS ({VERIFIED_FEED_SQL}),
+     firsts AS (SELECT *, row_number() OVER (PARTITION BY oblast ORDER BY place) AS r
+                FROM feed WHERE media > 0)
+SELECT place, event_id, oblast, date FROM firsts WHERE r = 1 ORDER BY place LIMIT 3
+"""

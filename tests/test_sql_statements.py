@@ -26,6 +26,8 @@ CASES = [
     ("resolution_daily", feed.RESOLUTION_DAILY_SQL, ["strike_feed"]),
     ("pair_coverage", feed.PAIR_COVERAGE_SQL, ["strike_feed"]),
     ("calendar_features", feed.CALENDAR_FEATURES_SQL, ["strike_feed"]),
+    ("feed_provenance", feed.FEED_PROVENANCE_SQL, ["strike_feed"]),
+    ("latest_per_region", verified.LATEST_PER_REGION_SQL, ["verified_cards"]),
 ]
 
 
