@@ -69,3 +69,20 @@ def test_kpis_unknown_incidents_are_null(spark):
     comp = {r.metric: r for r in periods.period_comparison(daily, daily, incidents, alerts).collect()}
     assert comp["events"].current == 60 and comp["events"].previous == 60 and comp["events"].change_pct == 0
     assert comp["alerts"].change_pct is None
+
+
+def test_region_day_context_keeps_unknown_apart_from_zero(spark):
+    d1, d2, d3 = D, D + dt.timedelta(days=1), D + dt.timedelta(days=2)
+    regional = spark.createDataFrame([(d1, "A", 2, 2, 0, 0), (d3, "A", 1, 1, 0, 0)],
+                                     "day date, region string, events long, uav_events long, "
+                                     "guided_bomb_events long, missile_events long")
+    incidents = spark.createDataFrame([(d1, "A", 4), (d2, "B", 1)], "day date, region string, incidents long")
+    alerts = spark.createDataFrame([(d2, "A", 1, 30.0)], "day date, region string, alert_count long, alert_minutes double")
+    daily = regional.select("day", "events")
+    coverage = periods.source_coverage(daily, incidents, alerts)
+    got = {(r.day, r.region): r for r in regions.region_day_context(regional, incidents, alerts, coverage).collect()}
+    assert got[(d2, "B")].events == 0            # inside the primary source's days, no event
+    assert got[(d3, "A")].incidents is None      # after the incident source's last day: unknown
+    assert got[(d2, "A")].incidents == 0 and got[(d2, "A")].alert_count == 1
+    assert got[(d1, "A")].alert_count is None    # before the alert source's first day
+    assert got[(d3, "A")].alert_minutes is None
