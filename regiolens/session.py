@@ -4,8 +4,8 @@
   time zone before building plans.
 * ``work_dir``: jobs that write (snapshots, streaming checkpoints, model
   files) put their files under the shared folder named by
-  ``spark.checkpoint.dir``.  Only when the session names none (local runs,
-  tests) is a private folder created.
+  ``spark.checkpoint.dir``.  A session on a cluster must name one; only a
+  local session gets a private folder when it names none.
 * ``guard``: lazy data checks.  A failed check raises when the plan runs,
   so an invalid input never produces a result.
 * ``checked_broadcast``: broadcast a dimension only after proving its size.
@@ -29,19 +29,16 @@ def utc(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for files this library writes for its own use."""
+    """The shared folder for files this library writes for its own use.
+
+    Raises when a cluster session names none: a folder on one machine would
+    lose the parts that other executors write.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
+        if not spark.conf.get("spark.master", "").startswith("local") or "cluster" in spark.conf.get("spark.master"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="regiolens-")
-        try:
-            spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            pass
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
