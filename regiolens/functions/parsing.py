@@ -45,12 +45,13 @@ _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 def parse_integer(c: Column) -> Column:
     """Whole number from text: '12', ' 12.0 ' -> 12; blank, text, 12.5 -> NULL."""
     t = strip(c)
+    exact = F.regexp_extract(t, r"^([+-]?\d+)(\.0*)?$", 1).try_cast("bigint")  # a double would round beyond 2^53
     value = F.when(t.rlike(_NUMBER), t.try_cast("double"))
     as_long = value.try_cast("bigint")
-    return F.when(
+    return F.coalesce(exact, F.when(
         value.isNotNull() & (value == F.floor(value)) & (as_long.cast("double") == value),
         as_long,
-    ).cast("bigint")
+    )).cast("bigint")
 
 
 def clean_double(c: Column) -> Column:

@@ -32,7 +32,7 @@ def norm_key(c: Column) -> Column:
 _QUOTED = r"""(?:'[^']*'|"[^"]*")"""
 _LIST_LITERAL = r"^\[\s*(?:" + _QUOTED + r"(?:\s*,\s*" + _QUOTED + r")*\s*,?)?\s*\]$"
 # Separators of prose lists: a run of white space, 'and', white space; or a comma.
-_PROSE_SEPARATOR = r"\s+and\s+|,\s*"
+_PROSE_SEPARATOR = f"[{WHITE_SPACE}]+and[{WHITE_SPACE}]+|,"
 
 
 def region_tokens(c: Column) -> Column:

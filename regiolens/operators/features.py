@@ -56,17 +56,19 @@ def trailing_event_counts(events: DataFrame, hours: Sequence[int] = TRAILING_HOU
         F.col("ev.event_id"), F.col("ev.region"), *[F.col(f"ct.prev_{h}h") for h in hours])
 
 
-def dense_panel(events: DataFrame, links: DataFrame) -> DataFrame:
-    """(region, day, event_count) for linked regions x all days between first and last link."""
-    ln = (links.where(F.col("region").isNotNull()).select("event_id", "region")
-          .join(events.where(F.col("started_at").isNotNull())
-                .select("event_id", F.to_date("started_at").alias("day")), "event_id"))
-    counts = ln.groupBy("region", "day").agg(F.count(F.lit(1)).alias("_n"))
-    first = counts.select(F.min("day")).scalar()
-    last = counts.select(F.max("day")).scalar()
-    regions = counts.select("region").distinct()
-    regions = guard(regions, first.isNull(), "no linked event: the panel would be empty")
-    spine = regions.select("region", F.explode(F.sequence(first, last)).alias("day"))
+def dense_panel(linked: DataFrame) -> DataFrame:
+    """(region, day, event_count) for linked regions x all days between first and last link.
+
+    ``linked`` has one row per event and region with the event's ``started_at``.
+    Fails when no dated event is linked.
+    """
+    counts = (linked.where(F.col("region").isNotNull() & F.col("started_at").isNotNull())
+              .groupBy("region", F.to_date("started_at").alias("day")).agg(F.count(F.lit(1)).alias("_n")))
+    span = counts.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    # one row even without links, and an outer join, so that the check always runs
+    span = span.join(counts.select("region").distinct(), how="left")
+    span = guard(span, F.col("first").isNull(), "no linked event: the panel would be empty")
+    spine = span.select("region", F.explode(F.sequence("first", "last")).alias("day"))
     return (spine.join(counts, ["region", "day"], "left")
             .select("region", "day", F.coalesce("_n", F.lit(0)).cast("bigint").alias("event_count")))
 

@@ -86,6 +86,27 @@ class FeedTables:
             "event_id", "started_at", "ended_at", "region", "category",
             F.lit(DEFAULT_CONFIDENCE).alias("confidence"), F.col("model").alias("description"))
 
+    @property
+    def facts(self) -> DataFrame:
+        """One row per event with what the daily rollups add up."""
+        return self.full.select("event_id", "started_at", "category", "total", "resolved")
+
+    @property
+    def linked(self) -> DataFrame:
+        """One row per event and recognized region, with the event's start and category."""
+        if "_regions" in self.full.columns:
+            return self.full.select("event_id", "started_at", "category", F.explode("_regions").alias("region"))
+        return self.region_links.join(self.full.select("event_id", "started_at", "category"), "event_id")
+
+    @property
+    def flagged(self) -> DataFrame:
+        """The events, and whether each is linked to a region where that is known without a join."""
+        if "_regions" not in self.full.columns:
+            return self.events
+        return self.full.select("event_id", "started_at", "ended_at", "region", "category",
+                                F.lit(DEFAULT_CONFIDENCE).alias("confidence"), F.col("model").alias("description"),
+                                (F.size("_regions") > 0).alias("linked"))
+
     @property
     def links(self) -> DataFrame:
         return self.region_links

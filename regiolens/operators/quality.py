@@ -85,6 +85,9 @@ def _coverage_figures(flagged: DataFrame, group: list[str]) -> DataFrame:
 
 
 def flag_linked(events: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``linked`` unless the events already carry it."""
+    if "linked" in events.columns:
+        return events
     linked_ids = links.where(F.col("event_id").isNotNull()).select("event_id").distinct() \
         .withColumn("linked", F.lit(True))
     return (events.join(linked_ids, "event_id", "left")
@@ -108,7 +111,8 @@ def label_coverage(events: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _finish_coverage(agg: DataFrame, group: list[str]) -> DataFrame:
-    lag = F.greatest(whole_days_between(F.col("latest_linked_at"), F.col("latest_event_at")), F.lit(0))
+    days = whole_days_between(F.col("latest_linked_at"), F.col("latest_event_at"))
+    lag = F.when(days.isNotNull(), F.greatest(days, F.lit(0)))
 
     def ratio(num: str, den: str) -> Column:
         return F.coalesce(F.try_divide(F.col(num).cast("double"),
@@ -164,7 +168,11 @@ def quality_by_source(events: DataFrame, links: DataFrame, measures: DataFrame,
         F.count(F.lit(1)).alias("unmapped_rows"))
     d = duplicates.select(host(F.col("source")).alias("host")).groupBy("host").agg(
         F.count(F.lit(1)).alias("duplicate_groups"))
-    out = (cov.join(m, "host", "full").join(u, "host", "full").join(d, "host", "full"))
+    # each part has one row per host, also for sources without one, which joins would not match
+    parts = cov
+    for part in (m, u, d):
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    out = parts.groupBy("host").agg(*[F.max(c).alias(c) for c in parts.columns if c != "host"])
     zero = F.lit(0).cast("bigint")
     return out.select(
         "host", F.coalesce("event_rows", zero).alias("events"),

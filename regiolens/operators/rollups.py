@@ -1,9 +1,9 @@
 """Daily and summary rollups of the normalized feed.
 
-Quantities belong to events, not to links: measures are summed per event
-first and only then combined with anything else, so an event linked to
-three regions never triples its totals.  Regional rollups count events and
-never add quantities.
+Quantities belong to events, not to links.  National rollups read *facts*, one row
+per event with its quantities, so an event linked to three regions never triples its
+totals.  Regional rollups read *linked* events, one row per event and region, and
+count events but never add quantities.
 """
 
 from __future__ import annotations
@@ -34,26 +34,38 @@ def checked_join(left: DataFrame, right: DataFrame, on: str | list[str], how: st
     return left.join(right, keys, how)
 
 
-def dated_events(events: DataFrame) -> DataFrame:
-    """Events with a start, with their UTC ``day``."""
-    return (events.where(F.col("event_id").isNotNull() & F.col("started_at").isNotNull())
-            .withColumn("day", F.to_date("started_at")))
+def event_facts(events: DataFrame, measures: DataFrame) -> DataFrame:
+    """What the rollups below add up, from separately stored tables.
 
+    Fails when an event or the measure of an event is repeated, because either
+    would count quantities twice.
+    """
+    quantities = measures.select("event_id", F.col("category").alias("_category"), "total", "resolved")
+    joined = checked_join(quantities, events.select("event_id", "started_at", "category"), "event_id", "right",
+                          validate="1:1")
+    return joined.withColumn("category", F.coalesce("_category", "category")).drop("_category")
 
-def _category_counts(id_col: str = "event_id"):
-    return [F.count_distinct(F.when(F.col("category") == c, F.col(id_col))).alias(f"{c}_events")
-            for c in CATEGORIES]
 
+def linked_facts(events: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per event and region, from separately stored tables."""
+    return links.where(F.col("region").isNotNull()).select("event_id", "region").distinct().join(
+        events.select("event_id", "started_at", "category"), "event_id")
 
-def daily_totals(events: DataFrame, measures: DataFrame) -> DataFrame:
-    per_event = measures.groupBy("event_id").agg(
-        F.sum("total").alias("_total"), F.sum("resolved").alias("_resolved"))
-    ev = dated_events(events).select("event_id", "day", "category")
-    joined = checked_join(ev, per_event, "event_id", "left", validate="m:1")
-    return joined.groupBy("day").agg(
-        F.count_distinct("event_id").alias("events"),
-        F.coalesce(F.sum("_total"), F.lit(0)).cast("bigint").alias("total"),
-        F.coalesce(F.sum("_resolved"), F.lit(0)).cast("bigint").alias("resolved"),
+
+def _dated(facts: DataFrame) -> DataFrame:
+    return facts.where(F.col("event_id").isNotNull() & F.col("started_at").isNotNull()).withColumn(
+        "day", F.to_date("started_at"))
+
+
+def _category_counts():
+    return [F.count_if(F.col("category") == c).alias(f"{c}_events") for c in CATEGORIES]
+
+
+def daily_totals(facts: DataFrame) -> DataFrame:
+    return _dated(facts).groupBy("day").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("total"),
+        F.coalesce(F.sum("resolved"), F.lit(0)).cast("bigint").alias("resolved"),
         *_category_counts())
 
 
@@ -62,49 +74,29 @@ def valid_pair(total: str = "total", resolved: str = "resolved"):
     return F.coalesce(t.isNotNull() & r.isNotNull() & (r >= 0) & (r <= t), F.lit(False))
 
 
-def measures_with_events(events: DataFrame, measures: DataFrame) -> DataFrame:
-    ev = dated_events(events).select("event_id", "day", F.col("category").alias("_event_category"))
-    m = measures.select("event_id", "category", "total", "resolved")
-    return (m.join(ev, "event_id", "inner")
-            .withColumn("category", F.coalesce("category", "_event_category"))
-            .withColumn("valid", valid_pair()))
-
-
-def resolution_daily(events: DataFrame, measures: DataFrame) -> DataFrame:
-    v = measures_with_events(events, measures).where("valid")
-    return (v.groupBy("day", "category")
+def resolution_daily(facts: DataFrame) -> DataFrame:
+    return (_dated(facts).where(valid_pair()).groupBy("day", "category")
             .agg(F.sum("total").alias("total"), F.sum("resolved").alias("resolved"),
                  F.count(F.lit(1)).alias("rows"))
             .select("day", "category", "total", "resolved",
                     (F.col("total") - F.col("resolved")).alias("difference"), "rows"))
 
 
-def pair_coverage(events: DataFrame, measures: DataFrame) -> DataFrame:
-    j = measures_with_events(events, measures)
-    return (j.agg(F.count(F.lit(1)).alias("measure_rows"),
-                  F.count_if("valid").alias("comparable_rows"))
+def pair_coverage(facts: DataFrame) -> DataFrame:
+    return (_dated(facts).agg(F.count(F.lit(1)).alias("measure_rows"), F.count_if(valid_pair()).alias("comparable_rows"))
             .withColumn("excluded_rows", F.col("measure_rows") - F.col("comparable_rows")))
 
 
-def linked_events(events: DataFrame, links: DataFrame) -> DataFrame:
-    """(event_id, region, day, category) for distinct non-null links of dated events."""
-    ln = links.where(F.col("region").isNotNull() & F.col("event_id").isNotNull()) \
-        .select("event_id", "region").distinct()
-    ev = dated_events(events).select("event_id", "day", "category")
-    return ln.join(ev, "event_id", "inner")
-
+def region_daily(linked: DataFrame) -> DataFrame:
+    return _dated(linked).groupBy("day", "region").agg(F.count(F.lit(1)).alias("events"), *_category_counts())
 
-def region_daily(events: DataFrame, links: DataFrame) -> DataFrame:
-    return linked_events(events, links).groupBy("day", "region").agg(
-        F.count_distinct("event_id").alias("events"), *_category_counts())
 
-
-def region_summary(events: DataFrame, links: DataFrame) -> DataFrame:
-    return (linked_events(events, links).groupBy("region").agg(
-        F.count_distinct("event_id").alias("events"),
-        F.count_distinct("day").alias("active_days"),
+def region_summary(linked: DataFrame) -> DataFrame:
+    """Regions by events; days are counted over the daily rollup, which is small."""
+    return (region_daily(linked).groupBy("region").agg(
+        F.sum("events").alias("events"), F.count(F.lit(1)).alias("active_days"),
         F.min("day").alias("first_day"), F.max("day").alias("last_day"),
-        *_category_counts())
+        *[F.sum(f"{c}_events").alias(f"{c}_events") for c in CATEGORIES])
         .orderBy(F.desc("events"), F.asc("region")))
 
 
@@ -126,16 +118,13 @@ def resolution_rates(daily: DataFrame) -> DataFrame:
                                                 F.when(F.col("total") != 0, F.col("total"))))
 
 
-def category_mix(events: DataFrame, measures: DataFrame, links: DataFrame) -> DataFrame:
+def category_mix(facts: DataFrame, linked: DataFrame) -> DataFrame:
     """Category shares: launched quantities nationally, linked events per region."""
-    ev = dated_events(events).select("event_id")
-    nat = (measures.join(ev, "event_id", "left_semi")
-           .where(F.coalesce(F.col("total"), F.lit(0)) >= 0)
+    nat = (_dated(facts).where(F.coalesce(F.col("total"), F.lit(0)) >= 0)
            .groupBy("category").agg(F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("value"))
            .select(F.lit("national").alias("scope"), "category", "value"))
-    reg = (linked_events(events, links).where(F.col("category").isNotNull())
-           .groupBy(F.col("region").alias("scope"), "category")
-           .agg(F.count_distinct("event_id").alias("value")))
+    reg = (_dated(linked).where(F.col("category").isNotNull())
+           .groupBy(F.col("region").alias("scope"), "category").agg(F.count(F.lit(1)).alias("value")))
     both = nat.unionByName(reg).where(F.col("value") > 0)
     from pyspark.sql import Window
     scope_total = F.sum("value").over(Window.partitionBy("scope"))

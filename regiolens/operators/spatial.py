@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regiolens.session import checked_broadcast
 
 DEFAULT_CELL_DEGREES = 0.5
 
@@ -66,7 +65,7 @@ def strictly_inside(edge_parts: Column, x: Column, y: Column) -> Column:
 
 
 def polygon_cells(polygons: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """(cx, cy) grid cells covered by each polygon's bounding box, with its edges."""
+    """(cx, cy) grid cells covered by each polygon's bounding box."""
     edges = polygon_edges(polygons)
     return (edges
             .withColumn("cx", F.explode(F.sequence(F.floor(F.col("min_lon") / cell),
@@ -74,7 +73,7 @@ def polygon_cells(polygons: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> Da
             .withColumn("cy", F.explode(F.sequence(F.floor(F.col("min_lat") / cell),
                                                    F.floor(F.col("max_lat") / cell))))
             .select("cx", "cy", F.col("name").alias("region"), "feature_id",
-                    "min_lon", "min_lat", "max_lon", "max_lat", "edge_parts"))
+                    "min_lon", "min_lat", "max_lon", "max_lat"))
 
 
 def point_in_region(points: DataFrame, polygons: DataFrame, lon: str = "lon", lat: str = "lat",
@@ -84,11 +83,12 @@ def point_in_region(points: DataFrame, polygons: DataFrame, lon: str = "lon", la
     ``points`` must have non-null, non-NaN coordinates; ``polygons`` comes from
     ``region_polygons``.  Adds ``region`` (the feature name) and ``feature_id``.
     """
-    cells = checked_broadcast(polygon_cells(polygons, cell))
+    cells = polygon_cells(polygons, cell)
+    edges = polygon_edges(polygons).select("feature_id", "edge_parts")
     x, y = F.col(lon), F.col(lat)
     keyed = points.withColumn("_cx", F.floor(x / cell)).withColumn("_cy", F.floor(y / cell))
     joined = keyed.join(cells, (F.col("_cx") == F.col("cx")) & (F.col("_cy") == F.col("cy")))
     in_box = ((x >= F.col("min_lon")) & (x <= F.col("max_lon")) &
               (y >= F.col("min_lat")) & (y <= F.col("max_lat")))
-    return (joined.where(in_box & strictly_inside(F.col("edge_parts"), x, y))
+    return (joined.where(in_box).join(edges, "feature_id").where(strictly_inside(F.col("edge_parts"), x, y))
             .drop("_cx", "_cy", "cx", "cy", "min_lon", "min_lat", "max_lon", "max_lat", "edge_parts"))

@@ -98,7 +98,7 @@ def resolution_daily(spark, folder):
 
 def pair_coverage(spark, folder):
     f = _ws(spark, folder).feed
-    return rollups.pair_coverage(f.events, f.measures)
+    return rollups.pair_coverage(f.facts)
 
 
 def region_daily(spark, folder):
@@ -107,7 +107,7 @@ def region_daily(spark, folder):
 
 def region_summary(spark, folder):
     f = _ws(spark, folder).feed
-    return rollups.region_summary(f.events, f.links)
+    return rollups.region_summary(f.linked)
 
 
 def category_summary(spark, folder):
@@ -120,7 +120,7 @@ def resolution_rates(spark, folder):
 
 def category_mix(spark, folder):
     f = _ws(spark, folder).feed
-    return rollups.category_mix(f.events, f.measures, f.links)
+    return rollups.category_mix(f.facts, f.linked)
 
 
 # -- context sources ----------------------------------------------------------------
@@ -216,12 +216,12 @@ def integrity_checks(spark, folder):
 
 def label_coverage(spark, folder):
     f = _ws(spark, folder).feed
-    return quality.label_coverage(f.events, f.links)
+    return quality.label_coverage(f.flagged, f.links)
 
 
 def _report(ws: Workspace) -> DataFrame:
     f = ws.feed
-    return quality.quality_report(f.events, f.links, f.measures, f.unmapped, f.duplicates)
+    return quality.quality_report(f.flagged, f.links, f.measures, f.unmapped, f.duplicates)
 
 
 def quality_report(spark, folder):
@@ -230,7 +230,7 @@ def quality_report(spark, folder):
 
 def quality_by_source(spark, folder):
     f = _ws(spark, folder).feed
-    return quality.quality_by_source(f.events, f.links, f.measures, f.unmapped, f.duplicates,
+    return quality.quality_by_source(f.flagged, f.links, f.measures, f.unmapped, f.duplicates,
                                      f.provenance)
 
 
@@ -409,9 +409,9 @@ def snapshot_publish(spark, folder, generated_at: str = REPORT_AS_OF, output_roo
     score = _score(ws, learn, generated_at)
     marts = {
         "daily_totals": ws.daily_totals, "resolution_daily": ws.resolution_daily,
-        "pair_coverage": rollups.pair_coverage(f.events, f.measures),
+        "pair_coverage": rollups.pair_coverage(f.facts),
         "region_daily": ws.region_daily,
-        "region_summary": rollups.region_summary(f.events, f.links),
+        "region_summary": rollups.region_summary(f.linked),
         "category_summary": rollups.category_summary(f.events),
         "incident_daily": ws.incident_daily, "interval_daily": ws.interval_daily,
     }

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,7 @@ from regiolens.session import work_dir
 class FittedCandidate:
     split: DataFrame
     encoded: DataFrame
+    encoding: learning.Encoding
     model: LogisticRegressionModel
     scores: DataFrame  # region, day, label, probability over test rows
     model_path: str
@@ -35,9 +36,11 @@ def _check_gate(rows: DataFrame) -> None:
         raise RuntimeError(f"training gate failed: {failed}")
 
 
-def save_model(model: LogisticRegressionModel, split: DataFrame, path: str) -> None:
-    """Save the model and, beside it, its training end day and day ranges."""
+def save_model(model: LogisticRegressionModel, encoding: learning.Encoding, split: DataFrame, path: str) -> None:
+    """Save the model and, beside it, its encoding, training end day and day ranges."""
     model.write().overwrite().save(f"{path}/model")
+    split.sparkSession.createDataFrame([(json.dumps(asdict(encoding)),)], "value string").coalesce(1).write.text(
+        f"{path}/encoding")
     ranges = split.groupBy("part").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     ranges.coalesce(1).write.json(f"{path}/ranges")
 
@@ -46,7 +49,8 @@ def fit_candidate(ws: Workspace, save: bool = True) -> FittedCandidate:
     split = ws.keep(learning.chronological_split(ws.training_panel), "split")
     train_rows = split.where(F.col("part") == "train")
     _check_gate(train_rows)
-    encoded = ws.keep(learning.feature_encoding(split), "encoded")
+    encoding = learning.fit_encoding(train_rows)
+    encoded = ws.keep(learning.encode(split, encoding), "encoded")
     train = encoded.where(F.col("part") == "train")
     model = learning.fit_logistic(train)
     test = encoded.where(F.col("part") == "test")
@@ -54,8 +58,8 @@ def fit_candidate(ws: Workspace, save: bool = True) -> FittedCandidate:
         "region", "day", F.col("label").cast("tinyint").alias("label"), "probability"), "scores")
     path = work_dir(ws.spark, "candidate")
     if save:
-        save_model(model, split, path)
-    return FittedCandidate(split, encoded, model, scores, path)
+        save_model(model, encoding, split, path)
+    return FittedCandidate(split, encoded, encoding, model, scores, path)
 
 
 def logistic_scores(spark, folder: str) -> DataFrame:
@@ -65,7 +69,7 @@ def logistic_scores(spark, folder: str) -> DataFrame:
 
 def serving_ready(ws: Workspace) -> Column:
     feed = ws.feed
-    report = quality.quality_report(feed.events, feed.links, feed.measures, feed.unmapped,
+    report = quality.quality_report(feed.flagged, feed.links, feed.measures, feed.unmapped,
                                      feed.duplicates)
     return quality.serving_readiness(report).select(F.max(F.col("ready").cast("int")) == 1).scalar()
 
@@ -79,10 +83,10 @@ def promotion_with_champion(ws: Workspace,
     base_m = learning.metric_scalars(learning.classifier_metrics(learning.prevalence_scores(cand.split)))
     champ_m, champ_end = None, None
     if champion_rows is not None:
-        train = cand.encoded.where(F.col("part") == "train")
-        ch_train = champion_rows(train, test_start)
-        ch_model = learning.fit_logistic(ch_train)
-        ch_scores = learning.score(ch_model, cand.encoded.where(F.col("part") == "test"))
+        ch_train = champion_rows(cand.split.where(F.col("part") == "train"), test_start)
+        ch_encoding = learning.fit_encoding(ch_train)
+        ch_model = learning.fit_logistic(learning.encode(ch_train, ch_encoding))
+        ch_scores = learning.score(ch_model, learning.encode(cand.split.where(F.col("part") == "test"), ch_encoding))
         champ_m = learning.metric_scalars(learning.classifier_metrics(ch_scores))
         champ_end = ch_train.select(F.max("day")).scalar()
     anchor = cand.scores.agg(F.count(F.lit(1)).alias("_n"))
@@ -120,11 +124,12 @@ def learning_report(ws: Workspace, champion_path: str | None = None) -> DataFram
         champ = LogisticRegressionModel.load(f"{champion_path}/model")
         ranges = ws.spark.read.json(f"{champion_path}/ranges")
         champ_end = ranges.where(F.col("part") == "train").select(F.max(F.to_date("last_day"))).scalar()
+        encoding = learning.Encoding(**json.loads(ws.spark.read.text(f"{champion_path}/encoding").first()["value"]))
         champ_m = learning.metric_scalars(learning.classifier_metrics(
-            learning.score(champ, cand.encoded.where(F.col("part") == "test"))))
+            learning.score(champ, learning.encode(cand.split.where(F.col("part") == "test"), encoding))))
         clean = F.coalesce(champ_end < test_start, F.lit(False))
     feed = ws.feed
-    report = quality.quality_report(feed.events, feed.links, feed.measures, feed.unmapped, feed.duplicates)
+    report = quality.quality_report(feed.flagged, feed.links, feed.measures, feed.unmapped, feed.duplicates)
     gate = report.select(F.max(F.col("gate_passed").cast("int")) == 1).scalar()
     beats = learning.beats(cm, bm)
     ready = serving_ready(ws)
@@ -136,13 +141,11 @@ def learning_report(ws: Workspace, champion_path: str | None = None) -> DataFram
         beats.alias("beats_baseline"),
         F.coalesce(ready & beats & clean & gate, F.lit(False)).alias("model_ready"))
     decision = learning.promotion_decision(counts, cm, bm, champ_m, champ_end, test_start, ready)
-    return out.withColumn("_promote", decision.select(F.max(F.col("promote").cast("int"))).scalar() == 1) \
+    champion_brier = F.lit(None).cast("double") if champ_m is None else champ_m.brier
+    return out.withColumn("_champion_brier", champion_brier).withColumn("_promote", decision.select(F.max(F.col("promote").cast("int"))).scalar() == 1) \
         .withColumn("_candidate_path", F.lit(cand.model_path))
 
 
-
-
-
 def learning_cycle(spark, folder: str, registry_root: str | None = None) -> DataFrame:
     """The weekly learning run over the table folder.
 
@@ -165,11 +168,3 @@ def learning_cycle(spark, folder: str, registry_root: str | None = None) -> Data
         entry = rep.select(F.col("_candidate_path").alias("model_path"))
         sinks.publish({}, entry, registry_root)
     return rep.drop(*[c for c in rep.columns if c.startswith("_")])
-
-
-def write_learning_report(report: DataFrame, path: str) -> None:
-    report.coalesce(1).write.json(path)
-
-
-def describe(report_row) -> str:
-    return json.dumps(report_row.asDict(), default=str)

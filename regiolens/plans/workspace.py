@@ -52,15 +52,15 @@ class Workspace:
 
     @cached_property
     def daily_totals(self) -> DataFrame:
-        return self.keep(rollups.daily_totals(self.feed.events, self.feed.measures), "daily-totals")
+        return self.keep(rollups.daily_totals(self.feed.facts), "daily-totals")
 
     @cached_property
     def region_daily(self) -> DataFrame:
-        return self.keep(rollups.region_daily(self.feed.events, self.feed.links), "region-daily")
+        return self.keep(rollups.region_daily(self.feed.linked), "region-daily")
 
     @cached_property
     def resolution_daily(self) -> DataFrame:
-        return rollups.resolution_daily(self.feed.events, self.feed.measures)
+        return rollups.resolution_daily(self.feed.facts)
 
     # -- context sources ------------------------------------------------------
     @cached_property
@@ -92,10 +92,6 @@ class Workspace:
         return self.keep(periods.source_coverage(self.daily_totals, self.incident_daily,
                                                   self.interval_daily), "coverage")
 
-    @property
-    def marts(self) -> list[DataFrame]:
-        return [self.daily_totals, self.region_daily, self.incident_daily, self.interval_daily]
-
     # -- region views ---------------------------------------------------------
     @cached_property
     def universe(self) -> DataFrame:
@@ -113,7 +109,7 @@ class Workspace:
     # -- panel ----------------------------------------------------------------
     @cached_property
     def panel(self) -> DataFrame:
-        return self.keep(features.dense_panel(self.feed.events, self.feed.links), "panel")
+        return self.keep(features.dense_panel(self.feed.linked), "panel")
 
     @cached_property
     def certificates(self) -> DataFrame:
@@ -122,7 +118,3 @@ class Workspace:
     @cached_property
     def training_panel(self) -> DataFrame:
         return self.keep(features.training_panel(self.panel, self.certificates), "training-panel")
-
-    @cached_property
-    def known_days(self) -> DataFrame:
-        return self.training_panel.where(F.col("label").isNotNull())

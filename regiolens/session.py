@@ -8,7 +8,6 @@
   local session gets a private folder when it names none.
 * ``guard``: lazy data checks.  A failed check raises when the plan runs,
   so an invalid input never produces a result.
-* ``checked_broadcast``: broadcast a dimension only after proving its size.
 """
 
 from __future__ import annotations
@@ -19,10 +18,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that jobs broadcast; larger ones are joined by shuffle.
-BROADCAST_ROW_LIMIT = 200_000
-
-
 def utc(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
@@ -54,13 +49,6 @@ def guard(df: DataFrame, bad: Column, message: Column | str) -> DataFrame:
     return df.filter(F.when(bad, F.raise_error(msg)).otherwise(F.lit(True)))
 
 
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``limit`` rows, else leave it to a shuffle join."""
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def truncate_lineage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, cutting its lineage.
 

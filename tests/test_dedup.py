@@ -4,16 +4,14 @@ from regiolens.operators.dedup import possible_duplicates
 from tests.conftest import alias_frame
 
 
-def test_same_hour_region_and_category_are_flagged_not_removed(spark):
+def test_groups_share_hour_region_and_category(spark):
+    # Invented events: three spellings of one province at 23 h, and rows that differ in one respect each.
     events = spark.createDataFrame([
-        (1, "2026-01-01 10:15:00", "Amber", "UAV"),
-        (2, "2026-01-01 10:40:00", " амбер ", "uav"),
-        (3, "2026-01-02 10:20:00", "Amber Province", "uav"),
-        (4, "2026-01-01 10:50:00", None, "uav"),
-        (5, "2026-01-01 10:55:00", None, "uav"),
-        (6, "2026-01-01 10:59:00", "Amber", None)],
+        (31, "2024-11-19 23:59:59", "KOBALT", "missile"), (32, "2024-11-19 23:00:00", "Cobalt", "Missile"),
+        (33, "2024-11-19 23:31:00", "cobalt province", "missile"), (34, "2024-11-20 00:00:00", "Cobalt", "missile"),
+        (35, "2024-11-19 23:10:00", "Basalt", "missile"), (36, "2024-11-19 23:10:00", "Cobalt", "uav"),
+        (37, "2024-11-19 23:10:00", None, "missile"), (38, "2024-11-19 23:10:00", "Cobalt", None)],
         "event_id long, started_at string, region string, category string").withColumn(
         "started_at", F.to_timestamp("started_at"))
-    got = {r.event_id: r for r in possible_duplicates(events, alias_frame(spark)).collect()}
-    assert set(got) == {1, 2}
-    assert got[1].group_size == 2 and got[1].region == "Amber Province" and got[1].category == "uav"
+    got = {r.event_id: (r.group_size, r.region, r.category) for r in possible_duplicates(events, alias_frame(spark)).collect()}
+    assert got == dict.fromkeys((31, 32, 33), (3, "Cobalt Province", "missile"))

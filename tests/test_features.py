@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from regiolens.operators import features
@@ -10,17 +11,13 @@ def _events(spark, rows):
         "started_at", F.to_timestamp("started_at"))
 
 
-def test_trailing_counts_past_only(spark):
-    ev = _events(spark, [(1, "A", "2026-01-01 00:00:00"), (2, "A", "2026-01-01 02:00:00"),
-                         (3, "A", "2026-01-01 10:00:00"), (4, "A", "2026-01-01 10:00:00"),
-                         (5, None, "2026-01-01 01:00:00"), (6, None, "2026-01-01 03:00:00"),
-                         (7, "B", "2026-01-08 01:59:59"), (8, "B", "2026-01-01 02:00:00")])
-    got = {r.event_id: (r.prev_6h, r.prev_24h, r.prev_168h)
-           for r in features.trailing_event_counts(ev).collect()}
-    assert got[2] == (1, 1, 1)
-    assert got[3] == (0, 2, 2) and got[4] == (0, 2, 2)
-    assert got[6] == (1, 1, 1)
-    assert got[7] == (0, 0, 1)
+def test_trailing_windows_are_closed_below_and_open_above(spark):
+    # One invented region: an event exactly 6 h, 24 h and 168 h before the last one, and one a second earlier each.
+    times = ["2024-05-13 12:00:00", "2024-05-13 06:00:00", "2024-05-13 05:59:59", "2024-05-12 12:00:00", "2024-05-12 11:59:59",
+             "2024-05-06 12:00:00", "2024-05-06 11:59:59"]
+    events = _events(spark, [(i, "Fjord", t) for i, t in enumerate(times)] + [(99, "Fjord", times[0])])
+    got = {r.event_id: (r.prev_6h, r.prev_24h, r.prev_168h) for r in features.trailing_event_counts(events).collect()}
+    assert got[0] == got[99] == (1, 3, 5) and got[6] == (0, 0, 0)
 
 
 def test_trailing_counts_match_brute_force(spark):
@@ -39,46 +36,43 @@ def test_trailing_counts_match_brute_force(spark):
         assert got[i] == exp
 
 
-def _panel_inputs(spark, days, certified=()):
-    events = _events(spark, [(i, None, f"{d} 10:00:00") for i, d in enumerate(days)])
-    links = spark.createDataFrame([(i, "A") for i in range(len(days))], "event_id long, region string")
-    certs = spark.createDataFrame([("A", dt.datetime(*d), True, "ref") for d in certified] or
-                                  [("Z", dt.datetime(2000, 1, 1), True, "ref")],
-                                  "region string, day timestamp, observed_complete boolean, source_reference string")
-    return events, links, certs
-
-
-def test_labels_and_lags(spark):
-    ev, ln, certs = _panel_inputs(spark, ["2026-01-01", "2026-01-03", "2026-01-10"])
-    panel = features.dense_panel(ev, ln)
-    tp = {r.day.day: r for r in features.training_panel(panel, certs, warmup_days=0).collect()}
-    assert tp[2].label is None and tp[2].prev_1d == 1
-    assert tp[3].label == 1 and tp[3].prev_1d == 0 and tp[3].prev_7d == 1
-    assert 10 not in tp  # newest day dropped
-    assert tp[9].days_since_last == 6 and tp[1].days_since_last is None
-
-
-def test_certified_quiet_day_is_zero(spark):
-    ev, ln, certs = _panel_inputs(spark, ["2026-01-01", "2026-01-04"], certified=[(2026, 1, 2)])
-    lab = {r.day.day: r.label for r in features.certified_labels(features.dense_panel(ev, ln), certs).collect()}
-    assert lab == {1: 1, 2: 0, 3: None, 4: 1}
-
-
-def test_invalid_certificates_certify_nothing(spark):
-    ev, ln, _ = _panel_inputs(spark, ["2026-01-01", "2026-01-04"])
-    certs = spark.createDataFrame([
-        ("A", dt.datetime(2026, 1, 2), False, "ref"), ("A", dt.datetime(2026, 1, 3), True, "  "),
-        ("A", dt.datetime(2026, 1, 3, 5), True, "ref")],
-        "region string, day timestamp, observed_complete boolean, source_reference string")
-    lab = {r.day.day: r.label for r in features.certified_labels(features.dense_panel(ev, ln), certs).collect()}
-    assert lab[2] is None and lab[3] is None
-
-
-def test_features_ignore_future_rows(spark):
-    days = ["2026-01-01", "2026-01-02", "2026-01-05", "2026-01-09", "2026-01-20"]
-    ev, ln, certs = _panel_inputs(spark, days)
-    ev2, ln2, _ = _panel_inputs(spark, days + ["2026-01-19", "2026-01-19"])
-    cols = ["region", "day", "prev_1d", "prev_7d", "prev_30d", "days_since_last", "weekday", "month"]
-    a = features.training_panel(features.dense_panel(ev, ln), certs, 0).where("day < '2026-01-19'").select(cols)
-    b = features.training_panel(features.dense_panel(ev2, ln2), certs, 0).where("day < '2026-01-19'").select(cols)
-    assert sorted(a.collect()) == sorted(b.collect())
+def _linked(spark, days, region="Fjord"):
+    return spark.createDataFrame([(i, region, dt.datetime.fromisoformat(f"{d}T18:20:00")) for i, d in enumerate(days)],
+                                 "event_id long, region string, started_at timestamp")
+
+
+def _certificates(spark, rows):
+    return spark.createDataFrame(rows, "region string, day timestamp, observed_complete boolean, source_reference string")
+
+
+def test_lags_look_back_from_each_day(spark):
+    panel = features.dense_panel(_linked(spark, ["2024-02-27", "2024-02-27", "2024-02-29", "2024-03-06"]))
+    rows = {r.day: r for r in features.training_panel(panel, _certificates(spark, []), warmup_days=1).collect()}
+    assert min(rows) == dt.date(2024, 2, 28) and max(rows) == dt.date(2024, 3, 5)
+    leap, last = rows[dt.date(2024, 2, 29)], rows[dt.date(2024, 3, 5)]
+    assert (leap.label, leap.prev_1d, leap.prev_7d, leap.days_since_last) == (1, 0, 2, 2)
+    assert (last.label, last.prev_1d, last.prev_7d, last.prev_30d, last.days_since_last) == (None, 0, 3, 3, 5)
+
+
+def test_only_valid_certificates_make_quiet_days(spark):
+    days = [dt.datetime(2024, 7, d) for d in range(1, 7)]
+    certificates = _certificates(spark, [
+        ("Fjord", days[1], True, "log 1"), ("Fjord", days[2], True, "\t"), ("Fjord", days[3], None, "log 3"),
+        ("Fjord", days[4].replace(hour=7), True, "log 4"), ("Fjord", days[5], True, "log 5"), ("Other", days[2], True, "log 6")])
+    panel = features.dense_panel(_linked(spark, ["2024-07-01", "2024-07-06"]))
+    labels = {r.day.day: r.label for r in features.certified_labels(panel, certificates).collect()}
+    assert labels == {1: 1, 2: 0, 3: None, 4: None, 5: None, 6: 1}
+
+
+def test_panel_without_links_fails(spark):
+    for linked in (_linked(spark, []), _linked(spark, ["2024-07-01"], region=None)):
+        with pytest.raises(Exception, match="no linked event"):
+            features.dense_panel(linked).collect()
+
+
+def test_features_ignore_later_events(spark):
+    days = ["2024-04-02", "2024-04-05", "2024-04-11", "2024-04-30"]
+    columns = ["region", "day", "prev_1d", "prev_7d", "prev_30d", "days_since_last", "weekday", "month"]
+    before, after = (features.training_panel(features.dense_panel(_linked(spark, x)), _certificates(spark, []), 0)
+                     .where("day <= '2024-04-20'").select(columns).collect() for x in (days, days + ["2024-04-20", "2024-04-25"]))
+    assert sorted(before) == sorted(after)

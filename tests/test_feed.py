@@ -12,19 +12,18 @@ def _tables(spark, rows):
     return normalize_feed(feed_frame(spark, rows), alias_frame(spark))
 
 
-def test_two_regions_do_not_multiply_quantities(spark):
+def test_links_and_quantities_stay_apart(spark):
     t = _tables(spark, [
-        {"time_start": "2026-01-01 10:00", "model": "Shahed", "launched": "10", "destroyed": "8",
-         "affected_region": "['Amber', 'Basalt']", "source": SRC},
-        {"time_start": "2026-01-02 10:00", "model": "Kh-101", "launched": "3", "destroyed": "1",
-         "affected_region": "['Cobalt', 'south']", "source": SRC},
+        {"time_start": "2024-08-30T23:15:00Z", "model": "KAB-500", "launched": "6.0", "destroyed": "n/a",
+         "affected_region": "Basalt\u00a0and Kobalt, Birchton", "source": SRC},
+        {"time_start": "2024-09-02 06:40", "model": "Shahed", "launched": "9007199254740993", "destroyed": "0",
+         "affected_region": '["amber", "Atlantis"]', "source": SRC},
     ])
-    ev = {r.category: r for r in t.events.collect()}
-    assert len(ev) == 2
-    assert ev["uav"].region is None and ev["missile"].region == "Cobalt Province"
-    assert t.links.count() == 3
-    assert t.measures.agg(F.sum("total")).first()[0] == 13
-    assert [r.raw_region for r in t.unmapped.collect()] == ["south"]
+    events = {r.category: r for r in t.events.collect()}
+    assert events["guided_bomb"].region is None and events["uav"].region == "Amber Province"
+    assert sorted(r.region for r in t.links.collect()) == ["Amber Province", "Amber Province", "Basalt Province", "Cobalt Province"]
+    assert sorted((r.total, r.resolved) for r in t.measures.collect()) == [(6, None), (9007199254740993, 0)]
+    assert [r.raw_region for r in t.unmapped.collect()] == ["Atlantis"]
 
 
 def test_mixed_dates_ids_and_duplicates(spark):
@@ -43,10 +42,11 @@ def test_mixed_dates_ids_and_duplicates(spark):
     assert len(dup) == 1 and dup[0].duplicate_count == 2
 
 
-def test_target_column_adds_regions(spark):
-    t = _tables(spark, [{"time_start": "2026-01-01 10:00", "model": "x", "launched": "1",
-                         "affected_region": "[]", "target_main": "Amber and Basalt", "source": SRC}])
-    assert sorted(r.region for r in t.links.collect()) == ["Amber Province", "Basalt Province"]
+def test_regions_come_from_both_columns(spark):
+    t = _tables(spark, [{"time_start": "2024-02-11 01:20", "model": "Kh-59", "launched": "2", "source": SRC,
+                         "affected_region": "Cobalt", "target_main": "birchton"}])
+    assert sorted(r.region for r in t.links.collect()) == ["Amber Province", "Cobalt Province"]
+    assert t.events.first().region is None
 
 
 def test_repeated_tokens_link_once_and_unmapped_keep_case(spark):

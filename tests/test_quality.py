@@ -42,22 +42,32 @@ def test_unmapped_is_a_warning_not_blocking(spark):
     assert r.blocking == 0 and r.gate_passed and r.warnings == 1
 
 
-def test_stale_links_not_ready_fresh_links_ready(spark):
-    ev = _ev(spark, [(1, "2026-01-01 10:00:00", "uav", "reported"), (2, "2026-04-10 10:00:00", "uav", "reported")])
-    ln = _links(spark, [(1, "A")])
-    ms = _measures(spark, [(1, "uav", 1, 0), (2, "uav", 1, 0)])
-    rep = quality.quality_report(ev, ln, ms, _empty(spark, "event_id long, raw_region string"),
-                                 _empty(spark, "record_hash string, source string"))
-    r = rep.first()
-    assert r.lag_days > 14
-    ready = quality.serving_readiness(rep).first()
-    assert not ready.ready and "lag_over_14_days" in ready.reasons
-    ev2 = _ev(spark, [(i, f"2026-04-{i:02d} 10:00:00", "uav", "reported") for i in range(1, 5)])
-    rep2 = quality.quality_report(ev2, _links(spark, [(i, "A") for i in range(1, 5)]),
-                                  _measures(spark, [(i, "uav", 1, 0) for i in range(1, 5)]),
-                                  _empty(spark, "event_id long, raw_region string"),
-                                  _empty(spark, "record_hash string, source string"))
-    assert quality.serving_readiness(rep2).first().ready
+def _readiness(spark, starts, linked):
+    """Report and readiness for invented events at the given starts, some of them linked."""
+    events = _ev(spark, [(i, t, "missile", "reported") for i, t in enumerate(starts)])
+    report = quality.quality_report(events, _links(spark, [(i, "Fjord") for i in linked]), _measures(spark, []),
+                                    _empty(spark, "event_id long, raw_region string"), _empty(spark, "record_hash string, source string"))
+    return report.first(), quality.serving_readiness(report).first()
+
+
+def test_readiness_names_old_and_unknown_links(spark):
+    starts = ["2024-06-01 00:00:00", "2024-06-15 00:00:00", "2024-06-15 23:59:59", "2024-06-16 00:00:00"]
+    report, ready = _readiness(spark, starts, linked=[0])
+    assert report.lag_days == 15 and ready.reasons == ["lag_over_14_days"]
+    report, ready = _readiness(spark, starts[:3], linked=[0])
+    assert report.lag_days == 14 and ready.ready and ready.reasons == []
+    report, ready = _readiness(spark, starts, linked=[])
+    assert report.lag_days is None and ready.reasons == ["low_coverage", "low_recent_coverage", "lag_unknown"]
+
+
+def test_sources_without_host_form_one_row(spark):
+    events = _ev(spark, [(i, "2024-06-01 00:00:00", "uav", "reported") for i in range(3)])
+    provenance = spark.createDataFrame([(0, "https://a.example/1"), (1, "no host"), (2, None)], "event_id long, source_reference string")
+    repeated = spark.createDataFrame([("h", "no host")], "record_hash string, source string")
+    got = {r.host: (r.events, r.linked_events, r.negative_quantities, r.duplicate_groups) for r in quality.quality_by_source(
+        events, _links(spark, [(1, "Fjord")]), _measures(spark, [(2, "uav", -4, 0)]),
+        _empty(spark, "event_id long, raw_region string"), repeated, provenance).collect()}
+    assert len(got) == 2 and got["a.example"] == (1, 0, 0, 0) and got[None] == (2, 1, 1, 1)
 
 
 def test_integrity_counts(spark):

@@ -8,25 +8,24 @@ D = dt.date(2026, 1, 1)
 
 
 def _marts(spark):
-    regional = spark.createDataFrame([(D, "A", 30, 10, 0, 20), (D, "B", 10, 5, 5, 0)],
+    """Invented marts: 3 regions with 12, 4 and 0 events, 2, 0 and 6 incidents; one more region is silent."""
+    regional = spark.createDataFrame([(D, "Hill", 12, 9, 3, 0), (D, "Lake", 4, 0, 0, 4)],
                                      "day date, region string, events long, uav_events long, "
                                      "guided_bomb_events long, missile_events long")
-    incidents = spark.createDataFrame([(D, "A", 20), (D, "B", 20)], "day date, region string, incidents long")
-    alerts = spark.createDataFrame([(D, "A", 5, 100.0)], "day date, region string, alert_count long, alert_minutes double")
-    names = spark.createDataFrame([("A",), ("B",), ("C",)], "name string")
+    incidents = spark.createDataFrame([(D, "Hill", 2), (D, "Moor", 6)], "day date, region string, incidents long")
+    alerts = spark.createDataFrame([(D, "Lake", 7, 45.5)], "day date, region string, alert_count long, alert_minutes double")
+    names = spark.createDataFrame([("Hill",), ("Lake",), ("Moor",), ("Vale",)], "name string")
     return names, regional, incidents, alerts
 
 
-def test_consensus_averages_shares(spark):
+def test_consensus_averages_shares_not_counts(spark):
     names, regional, incidents, alerts = _marts(spark)
     uni = regions.region_universe(names, regional, incidents, alerts)
     rows = {r.region: r for r in regions.source_consensus(uni, alerts).collect()}
-    assert len(rows) == 3
-    assert rows["A"].consensus_share_pct == 62.5
-    assert rows["C"].consensus_share_pct == 0.0 and rows["C"].events == 0
-    assert rows["A"].active_sources == 2 and rows["C"].evidence_sources == 0
-    assert rows["A"].alerts == 5 and rows["A"].alert_minutes == 100.0
-    assert abs(sum(r.event_share_pct for r in rows.values()) - 100) < 1e-9
+    # event shares 75, 25, 0, 0 and incident shares 25, 0, 75, 0
+    assert {k: r.consensus_share_pct for k, r in rows.items()} == {"Hill": 50.0, "Lake": 12.5, "Moor": 37.5, "Vale": 0.0}
+    assert {k: r.evidence_sources for k, r in rows.items()} == {"Hill": 2, "Lake": 1, "Moor": 1, "Vale": 0}
+    assert rows["Lake"].alerts == 7 and rows["Lake"].alert_minutes == 45.5
 
 
 def test_index_sums_to_100_and_bands(spark):
@@ -38,7 +37,7 @@ def test_index_sums_to_100_and_bands(spark):
     board = regions.region_leaderboard(regions.recency_weighted_index(uni, regional, alerts),
                                        regions.source_consensus(uni, alerts)).collect()
     places = [(r.board, r.place, r.region) for r in board if r.board == "consensus"]
-    assert places == [("consensus", 1, "A"), ("consensus", 2, "B"), ("consensus", 3, "C")]
+    assert places == [("consensus", 1, "Hill"), ("consensus", 2, "Moor"), ("consensus", 3, "Lake"), ("consensus", 4, "Vale")]
 
 
 def test_weekly_bins_end_on_monday(spark):

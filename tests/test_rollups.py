@@ -1,61 +1,74 @@
+import pytest
 from pyspark.sql import functions as F
 
 from regiolens.operators import rollups
 
+# Five invented events over two days; event 13 lies in three regions and 15 has no start.
+EVENTS = [(11, "2025-03-07 04:30:00", "uav"), (12, "2025-03-07 21:05:00", "guided_bomb"), (13, "2025-03-08 00:00:00", "uav"),
+          (14, "2025-03-08 17:45:00", None), (15, None, "missile")]
+MEASURES = [(11, "uav", 7, 7), (12, "guided_bomb", 4, None), (13, "uav", 21, 6), (14, "missile", 2, 5), (15, "missile", 90, 1)]
+LINKS = [(11, "North"), (13, "North"), (13, "East"), (13, "West"), (13, "West"), (12, None), (15, "East")]
 
-def _inputs(spark):
-    events = spark.createDataFrame([
-        (1, "2026-01-01 10:00:00", "uav"), (2, "2026-01-01 12:00:00", "missile")],
-        "event_id long, started_at string, category string").withColumn(
+
+@pytest.fixture
+def events(spark):
+    return spark.createDataFrame(EVENTS, "event_id long, started_at string, category string").withColumn(
         "started_at", F.to_timestamp("started_at"))
-    links = spark.createDataFrame([(1, "A"), (1, "B"), (2, "A"), (2, "A"), (2, None)],
-                                  "event_id long, region string")
-    measures = spark.createDataFrame([(1, "uav", 10, 8), (2, "missile", 3, 1)],
-                                     "event_id long, category string, total long, resolved long")
-    return events, links, measures
-
-
-def test_daily_totals_ignore_links(spark):
-    events, links, measures = _inputs(spark)
-    row = rollups.daily_totals(events, measures).first()
-    assert (row.events, row.total, row.resolved, row.uav_events, row.missile_events) == (2, 13, 9, 1, 1)
-
-
-def test_region_rollups(spark):
-    events, links, _ = _inputs(spark)
-    daily = {r.region: r.events for r in rollups.region_daily(events, links).collect()}
-    assert daily == {"A": 2, "B": 1}
-    summary = rollups.region_summary(events, links).collect()
-    assert [r.region for r in summary] == ["A", "B"]
-
-
-def test_resolution_only_valid_pairs(spark):
-    events = spark.createDataFrame([(1, "2026-01-01 10:00:00", "c1"), (2, "2026-01-01 11:00:00", "c1"),
-                                    (3, "2026-01-01 12:00:00", "c2")],
-                                   "event_id long, started_at string, category string") \
-        .withColumn("started_at", F.to_timestamp("started_at"))
-    measures = spark.createDataFrame([(1, "c1", 25, 10), (2, None, 8, None), (3, "c2", 3, 2)],
-                                     "event_id long, category string, total long, resolved long")
-    got = {r.category: r for r in rollups.resolution_daily(events, measures).collect()}
-    assert (got["c1"].total, got["c1"].resolved, got["c1"].difference) == (25, 10, 15)
-    assert got["c2"].total == 3
-    cov = rollups.pair_coverage(events, measures).first()
-    assert (cov.measure_rows, cov.comparable_rows, cov.excluded_rows) == (3, 2, 1)
-    rates = {r.category: r.rate for r in rollups.resolution_rates(
-        rollups.resolution_daily(events, measures)).collect()}
-    assert rates[None] == 12 / 28
-
-
-def test_checked_join_rejects_repeated_keys(spark):
-    import pytest
-    left = spark.createDataFrame([(1,)], "k long")
-    right = spark.createDataFrame([(1, "a"), (1, "b")], "k long, v string")
-    with pytest.raises(Exception, match="not unique"):
-        rollups.checked_join(left, right, "k").collect()
-
-
-def test_category_mix_shares_sum_to_100(spark):
-    events, links, measures = _inputs(spark)
-    mix = rollups.category_mix(events, measures, links)
-    for r in mix.groupBy("scope").agg(F.sum("share_pct").alias("s")).collect():
-        assert abs(r.s - 100.0) < 1e-9
+
+
+@pytest.fixture
+def measures(spark):
+    return spark.createDataFrame(MEASURES, "event_id long, category string, total long, resolved long")
+
+
+@pytest.fixture
+def linked(spark, events):
+    return rollups.linked_facts(events, spark.createDataFrame(LINKS, "event_id long, region string"))
+
+
+def test_daily_totals_count_each_event_once(events, measures):
+    got = {r.day.day: tuple(r)[1:] for r in rollups.daily_totals(rollups.event_facts(events, measures)).collect()}
+    # events, total, resolved, then events per category: uav, guided_bomb, missile
+    assert got == {7: (2, 11, 7, 1, 1, 0), 8: (2, 23, 11, 1, 0, 1)}
+
+
+def test_repeated_events_or_measures_fail(events, measures):
+    with pytest.raises(Exception, match="not unique on the right"):
+        rollups.daily_totals(rollups.event_facts(events.union(events.limit(1)), measures)).collect()
+    with pytest.raises(Exception, match="not unique on the left"):
+        rollups.daily_totals(rollups.event_facts(events, measures.union(measures.limit(1)))).collect()
+
+
+def test_region_rollups_count_links(linked):
+    daily = {(r.day.day, r.region): (r.events, r.uav_events) for r in rollups.region_daily(linked).collect()}
+    assert daily == {(7, "North"): (1, 1), (8, "North"): (1, 1), (8, "East"): (1, 1), (8, "West"): (1, 1)}
+    summary = [(r.region, r.events, r.active_days, r.first_day.day, r.last_day.day) for r in rollups.region_summary(linked).collect()]
+    assert summary == [("North", 2, 2, 7, 8), ("East", 1, 1, 8, 8), ("West", 1, 1, 8, 8)]
+
+
+def test_resolution_needs_both_figures_in_order(events, measures):
+    facts = rollups.event_facts(events, measures)
+    daily = rollups.resolution_daily(facts)
+    assert {(r.day.day, r.category): (r.total, r.resolved, r.difference) for r in daily.collect()} == {
+        (7, "uav"): (7, 7, 0), (8, "uav"): (21, 6, 15)}
+    coverage = rollups.pair_coverage(facts).first()
+    assert (coverage.measure_rows, coverage.comparable_rows, coverage.excluded_rows) == (4, 2, 2)
+    assert {r.category: r.rate for r in rollups.resolution_rates(daily).collect()} == {None: 13 / 28, "uav": 13 / 28}
+
+
+def test_category_mix_is_relative_to_its_scope(events, measures, linked):
+    mix = {(r.scope, r.category): (r.value, round(r.share_pct, 3))
+           for r in rollups.category_mix(rollups.event_facts(events, measures), linked).collect()}
+    assert mix == {("national", "uav"): (28, 82.353), ("national", "guided_bomb"): (4, 11.765), ("national", "missile"): (2, 5.882),
+                   ("North", "uav"): (2, 100.0), ("East", "uav"): (1, 100.0), ("West", "uav"): (1, 100.0)}
+
+
+def test_plans_of_stored_feeds_neither_join_nor_expand(spark, data_dir):
+    import os
+
+    from regiolens.plans.workspace import Workspace
+
+    ws = Workspace(spark, os.path.join(data_dir, "sf0.001"))
+    for frame in (rollups.daily_totals(ws.feed.facts), rollups.region_daily(ws.feed.linked)):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "Expand" not in plan
