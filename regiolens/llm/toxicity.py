@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,12 +64,12 @@ def _training_sample(documents: DataFrame, labels: DataFrame, key: str, text: st
         chosen = part if chosen is None else chosen.union(part)
     if chosen is None:
         chosen = known.withColumn("weight", F.lit(1.0))
-    return documents.select(key, F.col(text).cast("string").alias("text")).join(chosen, key).select(
+    return documents.select(key, F.col(text).cast("string").alias("text")).join(F.broadcast(chosen), key).select(
         "text", "label", "weight")
 
 
 def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-          max_per_label: int = 6000, max_features: int = 4096, steps: int = 250) -> ToxicityModel:
+          max_per_label: int = 6000, max_features: int = 1000, steps: int = 250) -> ToxicityModel:
     """Fit on the rows of ``documents`` that ``labels`` marks 0 or 1; other labels are ignored.
 
     The fit uses at most ``max_per_label`` documents of each label, chosen by a hash,
@@ -136,7 +137,7 @@ def _fit(table: pa.Table, features: int, steps: int) -> tuple[float, np.ndarray]
     label, weight = table["label"].to_numpy() == 1, table["weight"].to_numpy()
     sentences = table["sentences"].to_numpy().astype(np.int64)
     sentence = table["sentence"].combine_chunks()
-    document = np.repeat(np.arange(len(label)), [len(x) for x in table["sentence"].to_pylist()])
+    document = np.repeat(np.arange(len(label)), pc.list_value_length(sentence).to_numpy(zero_copy_only=False))
     feature = table["feature"].combine_chunks().flatten().to_numpy().astype(np.int64)
     first = np.cumsum(sentences) - sentences
     active, row = np.unique(first[document] + sentence.flatten().to_numpy(), return_inverse=True)
