@@ -1,6 +1,6 @@
 """Whole texts as numpy arrays, for operators that work on Arrow batches.
 
-Texts of a batch are handled together, a few megabytes at a time, as one byte
+Texts of a batch are handled together, half a megabyte at a time, as one byte
 array plus the offsets of each text in it.  A longer text forms a piece of its
 own and is never cut.  Null texts are empty.
 """
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 
 _BYTES = np.arange(256, dtype=np.uint8)
 #: A-Z become a-z; every other byte stays.
