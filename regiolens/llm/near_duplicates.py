@@ -135,7 +135,9 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     half = collection_size(percent)
     tables = F.expr(f"flatten(transform(slice(bands, 1, {half}), (x, i) -> "
                     f"transform(slice(bands, {half + 1}, {half}), (y, j) -> xxhash64(i, j, x, y))))")
-    members = sets.select("set_id", F.explode(tables).alias("table_key"))
+    # a set has a hundred table keys or so: spread the few files of sets before they grow
+    spread = sets.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "set_id")
+    members = spread.select("set_id", F.explode(tables).alias("table_key"))
     shared = members.groupBy("table_key").agg(F.min("set_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     candidates = connected_components(members.join(shared, "table_key").select(
         F.col("set_id").alias("a"), F.col("first").alias("b"))).withColumnRenamed("component", "candidate_group")
