@@ -295,28 +295,22 @@ def valid_certificates(days: DataFrame) -> DataFrame:
 
 def parse_failures(feed: DataFrame, alerts: DataFrame, incidents: DataFrame) -> DataFrame:
     """Missing and unparsable counts per raw table and time or coordinate column."""
-    def times(df: DataFrame, table: str, cols: list[str]) -> list[DataFrame]:
-        out = []
-        for c in cols:
-            s = instant_status(F.col(c))
-            out.append(df.agg(F.count(F.lit(1)).alias("rows"),
-                              F.count_if(s == "missing").alias("missing"),
-                              F.count_if(s == "unparsable").alias("unparsable"))
-                       .select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                               "rows", "missing", "unparsable"))
-        return out
-
-    def coords(df: DataFrame, table: str, cols: list[str]) -> list[DataFrame]:
-        return [df.agg(F.count(F.lit(1)).alias("rows"),
-                       F.count_if(F.col(c).isNull() | F.isnan(F.col(c))).alias("missing"))
-                .select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "rows",
-                        "missing", F.lit(0).cast("bigint").alias("unparsable")) for c in cols]
-
-    parts = (times(feed, "strike_feed", ["time_start", "time_end"])
-             + times(alerts, "alert_intervals", ["started_at", "finished_at"])
-             + times(incidents, "incident_points", ["datetime"])
-             + coords(incidents, "incident_points", ["lon", "lat"]))
-    return _violations(*parts)
+    def counts(df: DataFrame, table: str, times: list[str], coordinates: list[str]) -> DataFrame:
+        """One pass over the table for all of its columns."""
+        def figures(c: str, missing: Column, unparsable: Column) -> Column:
+            return F.struct(F.lit(c).alias("column_name"), F.count_if(missing).alias("missing"),
+                            F.count_if(unparsable).alias("unparsable"))
+
+        found = [figures(c, instant_status(F.col(c)) == "missing", instant_status(F.col(c)) == "unparsable")
+                 for c in times]
+        found += [figures(c, F.col(c).isNull() | F.isnan(F.col(c)), F.lit(False)) for c in coordinates]
+        return (df.agg(F.count(F.lit(1)).alias("rows"), F.array(*found).alias("columns"))
+                .select(F.lit(table).alias("table_name"), "rows", F.inline("columns"))
+                .select("table_name", "column_name", "rows", "missing", "unparsable"))
+
+    return _violations(counts(feed, "strike_feed", ["time_start", "time_end"], []),
+                       counts(alerts, "alert_intervals", ["started_at", "finished_at"], []),
+                       counts(incidents, "incident_points", ["datetime"], ["lon", "lat"]))
 
 
 def unmapped_token_counts(unmapped: DataFrame, events: DataFrame) -> DataFrame:
