@@ -129,3 +129,31 @@ def category_mix(facts: DataFrame, linked: DataFrame) -> DataFrame:
     from pyspark.sql import Window
     scope_total = F.sum("value").over(Window.partitionBy("scope"))
     return both.withColumn("share_pct", 100.0 * F.col("value") / scope_total)
+
+
+def period_region_mix(facts: DataFrame, linked: DataFrame, first_day: str, last_day: str,
+                      region: str | None = None) -> DataFrame:
+    """``category_mix`` and ``resolution_rates`` of the events that start from first to last day.
+
+    Covers the nation and one region, or all regions when none is named; category
+    ``all`` sums up a scope.  Resolution is known per event only, so its figures are
+    national in every scope.
+    """
+    from pyspark.sql import Window
+
+    inside = F.to_date("started_at").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    facts, linked = facts.where(inside), linked.where(inside)
+    if region is not None:
+        linked = linked.where(F.col("region") == region)
+    mix = (category_mix(facts, linked).withColumn("category", F.explode(F.array("category", F.lit("all"))))
+           .groupBy("scope", "category").agg(F.sum("value").alias("value")))
+
+    def of_scope(category: str):
+        return F.max(F.when(F.col("category") == category, F.col("value"))).over(Window.partitionBy("scope"))
+
+    rates = (resolution_rates(resolution_daily(facts)).where("total > 0")
+             .withColumn("category", F.coalesce("category", F.lit("all"))))
+    return (mix.withColumn("share_pct", 100.0 * F.col("value") / of_scope("all"))
+            .withColumn("per_missile", F.col("value") / of_scope("missile"))
+            .join(rates, "category", "left")
+            .select("scope", "category", "value", "share_pct", "per_missile", "total", "resolved", "rate"))

@@ -123,6 +123,13 @@ def category_mix(spark, folder):
     return rollups.category_mix(f.facts, f.linked)
 
 
+def period_region_mix(spark, folder, first_day: str = "2024-03-01", last_day: str = "2024-06-30",
+                      region: str | None = None):
+    """Category mix and resolution rates of a chosen period, for one region or all."""
+    f = _ws(spark, folder).feed
+    return rollups.period_region_mix(f.facts, f.linked, first_day, last_day, region)
+
+
 # -- context sources ----------------------------------------------------------------
 def region_polygons(spark, folder):
     return polygon_summary(_lazy(spark, folder).polygons)
@@ -395,8 +402,9 @@ def snapshot_publish(spark, folder, generated_at: str = REPORT_AS_OF, output_roo
                      history_root: str | None = None):
     """Publish the marts and a manifest; append the run to the health history.
 
-    Returns the manifest row.  The history is written to a new version folder
-    of ``history_root`` and becomes current when its manifest exists.
+    Returns the manifest row.  The run joins the newest history published under
+    ``history_root``, or starts one; the result is written to a new version folder
+    there and becomes current when its manifest exists.
     """
     from regiolens.operators.history import upsert_history
     from regiolens.session import work_dir
@@ -433,8 +441,10 @@ def snapshot_publish(spark, folder, generated_at: str = REPORT_AS_OF, output_roo
         learn.select(F.max("candidate_brier")).scalar().alias("candidate_brier_score"),
         learn.select(F.max(F.col("model_ready").cast("int")) == 1).scalar().alias("model_ready_for_serving"),
         "warnings", F.lit(1).cast("bigint").alias("_seq"))
-    history = ws.table("health_runs").withColumn("_seq", F.monotonically_increasing_id())
     hroot = history_root or work_dir(ws.spark, "history")
+    latest = sinks.latest_snapshot(ws.spark, hroot)
+    history = (ws.spark.createDataFrame([], run.schema) if latest is None
+               else sinks.read_snapshot_table(ws.spark, latest, "history").withColumnRenamed("seq", "_seq"))
     sinks.publish({"history": upsert_history(history, run)}, run.select("generated_at"), hroot)
     return ws.spark.read.json(f"{snapshot}/{sinks.MANIFEST}",
                               schema="generated_at timestamp, event_rows bigint, link_rows bigint, "

@@ -31,6 +31,16 @@ def test_context_marts_need_boundaries(spark, data_dir):
         jobs.build_context_marts(spark, folder)
 
 
+def test_published_runs_add_up_in_the_history(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="regiolens-runs-")
+    for day in ("2025-01-06", "2025-01-13"):
+        manifest = jobs.snapshot_publish(spark, os.path.join(data_dir, "sf0.001"), f"{day} 03:00:00", f"{root}/marts",
+                                         f"{root}/history").first()
+        assert str(manifest.generated_at) == f"{day} 03:00:00"
+    history = sinks.read_snapshot_table(spark, sinks.latest_snapshot(spark, f"{root}/history"), "history")
+    assert [(r.seq, r.generated_at[:10]) for r in history.orderBy("seq").collect()] == [(1, "2025-01-06"), (2, "2025-01-13")]
+
+
 def test_latest_snapshot_ignores_incomplete(spark):
     root = tempfile.mkdtemp(prefix="regiolens-snap-")
     df = spark.createDataFrame([(1,)], "x long")

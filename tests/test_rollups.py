@@ -63,6 +63,19 @@ def test_category_mix_is_relative_to_its_scope(events, measures, linked):
                    ("North", "uav"): (2, 100.0), ("East", "uav"): (1, 100.0), ("West", "uav"): (1, 100.0)}
 
 
+def test_period_mix_covers_chosen_days_and_regions(events, measures, linked):
+    facts = rollups.event_facts(events, measures)
+    one_day = rollups.period_region_mix(facts, linked, "2025-03-08", "2025-03-08", "East")
+    # value, share, per missile, then the national resolution figures
+    assert {(r.scope, r.category): tuple(r)[2:] for r in one_day.collect()} == {
+        ("national", "uav"): (21, 2100 / 23, 10.5, 21, 6, 6 / 21), ("national", "missile"): (2, 200 / 23, 1.0, None, None, None),
+        ("national", "all"): (23, 100.0, 11.5, 21, 6, 6 / 21),
+        ("East", "uav"): (1, 100.0, None, 21, 6, 6 / 21), ("East", "all"): (1, 100.0, None, 21, 6, 6 / 21)}
+    everything = rollups.period_region_mix(facts, linked, "2025-01-01", "2025-12-31").where("category != 'all'")
+    assert sorted(everything.select("scope", "category", "value", "share_pct").collect()) == sorted(
+        rollups.category_mix(facts, linked).collect())
+
+
 def test_plans_of_stored_feeds_neither_join_nor_expand(spark, data_dir):
     import os
 
