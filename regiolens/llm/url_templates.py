@@ -2,14 +2,16 @@
 
 Pages of one kind share a path template, such as ``/en/*``.  Digits are wildcards
 from the start; a path segment that takes many rare values under its parent becomes
-one too.  Templates that differ in one segment only are merged when their shares of
-blocked pages do not differ significantly.  A template is rejected when the smoothed
-share of blocked pages among its labelled ones is high, and with it the pages that no
-rule covers.
+one too.  Branches of a host (first path segments) count as one kind when the templates
+below them, and their pages, are spread alike; so a branch that no rule covers is tied to
+branches that rules label.  Labels are pooled over alike branches, and every page that no
+rule covers is judged by the smoothed share of blocked pages in its template and branch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,13 +54,49 @@ def _templates(shapes: DataFrame, most_values: int) -> DataFrame:
     return shapes.join(named, ["host", "shape"])
 
 
+def _branch_purity(templates: DataFrame, slack: float, smoothed: Callable[[str, str], Column]) -> DataFrame:
+    """``host``, ``branch`` and ``branch_purity``: the blocked share over the branch and its alike siblings.
+
+    Two branches are alike when a chi-square test does not tell their templates' page
+    counts apart by more than ``slack``, most pages of one lie under templates of both,
+    and their labels, where both have some, do not disagree.
+    """
+    branches = templates.groupBy("host", "branch").agg(
+        F.sum("n").alias("n"), F.count("*").alias("kinds"), F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    one, other = (templates.select("host", "below", F.col("branch").alias(f"branch_{i}"), F.col("n").alias(f"n_{i}")) for i in "ab")
+    # Crowded parents have their rare segments as one wildcard, so a host has few branches to pair.
+    deep = F.length("below") > 1
+    pairs = one.join(other, ["host", "below"]).where("branch_a != branch_b").groupBy("host", "branch_a", "branch_b").agg(
+        F.sum(F.col("n_a") * F.col("n_b") / (F.col("n_a") + F.col("n_b"))).alias("common"), F.count("*").alias("shared"),
+        F.sum(F.when(deep, F.col("n_a")).otherwise(0)).alias("deep_a"), F.sum(F.when(deep, F.col("n_b")).otherwise(0)).alias("deep_b"))
+    for i in "ab":
+        pairs = pairs.join(branches.select("host", *[F.col(c).alias(f"{c}_{i}") for c in branches.columns[1:]]), ["host", f"branch_{i}"])
+    size = {i: F.col(f"n_{i}").cast("double") for i in "ab"}
+    pages = size["a"] + size["b"]
+    distance = pages - F.col("common") * pages * pages / (size["a"] * size["b"])
+    freedom = F.greatest(F.col("kinds_a") + F.col("kinds_b") - F.col("shared") - 1, F.lit(1))
+    same_spread = distance <= freedom + 2 * F.sqrt(2 * freedom) + slack * F.least(size["a"], size["b"])
+    overlap = F.greatest(F.col("deep_a") / size["a"], F.col("deep_b") / size["b"]) >= 0.5
+    labels = {i: F.col(f"labelled_{i}").cast("double") for i in "ab"}
+    all_labels, bad = labels["a"] + labels["b"], F.col("blocked_a") + F.col("blocked_b")
+    same_labels = (F.abs(F.col("blocked_a") * labels["b"] - F.col("blocked_b") * labels["a"])
+                   <= 2 * F.sqrt(bad * (all_labels - bad) * labels["a"] * labels["b"] / F.greatest(all_labels, F.lit(1.0))))
+    siblings = pairs.where(same_spread & overlap & same_labels).select(
+        "host", F.col("branch_a").alias("branch"), F.col("labelled_b").alias("labelled"), F.col("blocked_b").alias("blocked"))
+    return (branches.select(*siblings.columns).unionByName(siblings).groupBy("host", "branch")
+            .agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+            .select("host", "branch", smoothed("blocked", "labelled").alias("branch_purity")))
+
+
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, key: str = "page_id", url: str = "url",
-               most_values: int = 20, threshold: float = 0.5, prior: float = 0.2, prior_pages: float = 5.0) -> DataFrame:
+               most_values: int = 20, threshold: float = 0.5, prior: float = 0.2, prior_pages: float = 5.0,
+               slack: float = 0.01) -> DataFrame:
     """One row per page: key, ``host``, ``path``, ``rule``, ``verdict`` and ``template``.
 
     The longest matching rule decides and labels the page.  Other pages are blocked
-    when their template's blocked share, smoothed by ``prior_pages`` pages with a
-    share of ``prior``, reaches ``threshold``; a template without labels is allowed.
+    when their template's blocked share reaches ``threshold``.  It is smoothed by
+    ``prior_pages`` pages with the share of its branch and alike branches, and that by as
+    many with a share of ``prior``, which alone counts on a host without labels.
     """
     host, path = url_parts(F.col(url).cast("string"))
     rule, verdict = matching_rule(rules)
@@ -68,20 +106,16 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, key:
     shapes = judged.groupBy("host", "shape").agg(
         F.count("*").alias("n"), F.count("known").alias("labelled"), F.count_if(F.col("known") == "block").alias("blocked"))
     placed = _templates(shapes, most_values)
-    branches = placed.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
-
-    # Siblings: equal but for the first segment.  Only labelled branches can be told to be alike.
-    sibling = F.concat(F.lit("*/"), F.expr("substring(template, length(substring_index(template, '/', 2)) + 2)"))
-    pooled = branches.where("labelled > 0").withColumn("sibling", sibling)
-    family = pooled.groupBy("host", "sibling").agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
-    share = F.col("all_blocked") / F.col("all_labelled")
-    spread = 2 * F.sqrt(share * (1 - share) / F.col("labelled"))
-    alike = F.abs(F.col("blocked") / F.col("labelled") - share) <= spread
-    purity = lambda bad, n: (F.col(bad) + prior * prior_pages) / (F.col(n) + prior_pages)
-    rejected = (pooled.join(family, ["host", "sibling"])
-                .withColumn("purity", F.when(alike, purity("all_blocked", "all_labelled")).otherwise(purity("blocked", "labelled")))
-                .where(F.col("purity") >= threshold).select("host", "template", F.lit("block").alias("learned")))
-    outcome = placed.select("host", "shape", "template").join(rejected, ["host", "template"], "left")
+    templates = (placed.groupBy("host", "template").agg(*[F.sum(c).alias(c) for c in ("n", "labelled", "blocked")])
+                 .withColumn("branch", F.expr("substring_index(template, '/', 2)"))
+                 .withColumn("below", F.expr("substring(template, length(branch) + 1)")))
+
+    def smoothed(bad: str, n: str, share: Column | float = prior) -> Column:
+        return (F.col(bad) + share * prior_pages) / (F.col(n) + prior_pages)
+
+    learned = templates.join(_branch_purity(templates, slack, smoothed), ["host", "branch"]).select(
+        "host", "template", F.when(smoothed("blocked", "labelled", F.col("branch_purity")) >= threshold, "block")
+        .otherwise("allow").alias("learned"))
+    outcome = placed.select("host", "shape", "template").join(learned, ["host", "template"])
     return judged.join(outcome, ["host", "shape"], "left").select(
-        F.col("key").alias(key), "host", "path", "rule", F.coalesce("known", "learned", F.lit("allow")).alias("verdict"),
-        "template")
+        F.col("key").alias(key), "host", "path", "rule", F.coalesce("known", "learned").alias("verdict"), "template")

@@ -22,3 +22,16 @@ def test_templates_generalise_from_labelled_pages(spark):
     found = {r.page_id: r for r in judge_urls(pages, rules).collect()}
     assert found[80].template == "/item/*" and found[80].rule is None and found[80].verdict == "block"
     assert all(found[i].verdict == "allow" for i in range(81, 161))
+
+
+def test_uncovered_branches_are_judged_by_alike_ones(spark):
+    rules = [("shop.test", "/es/", "block"), ("shop.test", "/fr/", "block"), ("shop.test", "/help/", "allow")]
+    kinds = {"es": ["{}", "{}.html"], "fr": ["{}", "{}.html"], "en": ["{}", "{}.html"], "help": ["faq/{}"], "team": ["faq/{}"],
+             "blog": ["post/{}/print"]}
+    urls = [f"http://shop.test/{first}/{kind.format(n)}" for first, below in kinds.items() for kind in below for n in range(20)]
+    urls += [f"http://other.test/en/{n}" for n in range(20)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {(r.host, r.path.split("/")[1], r.verdict) for r in judge_urls(pages, rules).collect()}
+    assert found == {("shop.test", "es", "block"), ("shop.test", "fr", "block"), ("shop.test", "en", "block"),
+                     ("shop.test", "help", "allow"), ("shop.test", "team", "allow"), ("shop.test", "blog", "allow"),
+                     ("other.test", "en", "allow")}
