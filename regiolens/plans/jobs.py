@@ -231,8 +231,23 @@ def _report(ws: Workspace) -> DataFrame:
     return quality.quality_report(f.flagged, f.links, f.measures, f.unmapped, f.duplicates)
 
 
-def quality_report(spark, folder):
-    return _report(_ws(spark, folder))
+def quality_report(spark, folder, output_root: str | None = None):
+    """Write the report as one snapshot and return the written row, whatever its gate says."""
+    from regiolens.session import work_dir
+    from regiolens.sources import sinks
+
+    ws = _ws(spark, folder)
+    report = ws.keep(_report(ws), "quality-report")
+    snapshot = sinks.publish({"quality_report": report}, report.select("blocking", "gate_passed"),
+                             output_root or work_dir(ws.spark, "quality-reports"))
+    return sinks.read_snapshot_table(ws.spark, snapshot, "quality_report")
+
+
+def run_quality_gate(spark, folder, output_root: str | None = None):
+    """Write the report, then fail when it has blocking errors; the report stays for review."""
+    report = quality_report(spark, folder, output_root)
+    quality.assert_gate(report)
+    return report
 
 
 def quality_by_source(spark, folder):

@@ -5,6 +5,7 @@ import pytest
 
 from regiolens.plans import jobs
 from regiolens.sources import sinks
+from tests.conftest import alias_frame, feed_frame
 
 
 def _copy_tables(spark, src, names):
@@ -50,3 +51,17 @@ def test_latest_snapshot_ignores_incomplete(spark):
     assert sinks.latest_snapshot(spark, root) == first
     second = sinks.publish({"t": df}, df, root, "v3")
     assert sinks.latest_snapshot(spark, root) == second
+
+
+def test_quality_run_writes_the_report_before_it_fails(spark):
+    folder, root = (tempfile.mkdtemp(prefix="regiolens-gate-") for _ in range(2))
+    alias_frame(spark).write.parquet(f"{folder}/region_aliases.parquet")
+    # made-up feed: the second row's negative count is a blocking error
+    feed = [{"time_start": "2024-05-01 10:00", "model": "Shahed", "launched": n, "destroyed": "1", "source": "https://a.example/1",
+             "affected_region": "Amber"} for n in ("3", "-2")]
+    feed_frame(spark, feed).write.parquet(f"{folder}/strike_feed.parquet")
+    with pytest.raises(RuntimeError, match="blocking=1"):
+        jobs.run_quality_gate(spark, folder, root)
+    written = sinks.read_snapshot_table(spark, sinks.latest_snapshot(spark, root), "quality_report").first()
+    assert (written.event_rows, written.blocking, written.gate_passed) == (2, 1, False)
+    assert jobs.quality_report(spark, folder).first() == written
