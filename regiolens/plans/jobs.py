@@ -53,8 +53,19 @@ def alias_resolution(spark, folder):
 
 
 # -- normalized feed ------------------------------------------------------------
-def feed_normalize(spark, folder):
-    return _lazy(spark, folder).feed.events
+def feed_normalize(spark, folder, output_root: str | None = None):
+    """Publish the events and their five companion tables as one snapshot; returns the written events.
+
+    A feed that fails its checks publishes nothing, so readers keep the previous snapshot.
+    """
+    from regiolens.session import work_dir
+    from regiolens.sources import sinks
+
+    ws = _ws(spark, folder)
+    f = ws.feed
+    snapshot = sinks.publish(f.as_dict(), f.events.agg(F.count(F.lit(1)).alias("events")),
+                             output_root or work_dir(ws.spark, "normalized-feed"))
+    return sinks.read_snapshot_table(ws.spark, snapshot, "events")
 
 
 def feed_region_links(spark, folder):

@@ -65,3 +65,27 @@ def test_quality_run_writes_the_report_before_it_fails(spark):
     written = sinks.read_snapshot_table(spark, sinks.latest_snapshot(spark, root), "quality_report").first()
     assert (written.event_rows, written.blocking, written.gate_passed) == (2, 1, False)
     assert jobs.quality_report(spark, folder).first() == written
+
+
+def test_normalized_feed_is_published_whole_or_not_at_all(spark):
+    root = tempfile.mkdtemp(prefix="regiolens-feed-")
+    # made-up feed with one repeated row and one unknown region
+    row = {"time_start": "2024-05-01 10:00", "model": "Shahed", "launched": "3", "destroyed": "1", "source": "https://a.example/1",
+           "affected_region": "Amber"}
+    rows = [row, row, row | {"affected_region": "Nowhere"}]
+
+    def publish(rows):
+        folder = tempfile.mkdtemp(prefix="regiolens-tables-")
+        alias_frame(spark).write.parquet(f"{folder}/region_aliases.parquet")
+        feed_frame(spark, rows).write.parquet(f"{folder}/strike_feed.parquet")
+        return jobs.feed_normalize(spark, folder, root)
+
+    assert {r.region for r in publish(rows).collect()} == {"Amber Province", None}
+    first = sinks.latest_snapshot(spark, root)
+    sizes = {t: sinks.read_snapshot_table(spark, first, t).count() for t in os.listdir(first) if t != sinks.MANIFEST}
+    assert sizes == {"events": 2, "event_regions": 1, "unmapped_regions": 1, "measures": 2, "provenance": 2, "source_duplicates": 1}
+    with pytest.raises(Exception, match="start"):
+        publish([*rows, row | {"time_start": "soon"}])
+    assert sinks.latest_snapshot(spark, root) == first
+    publish([row])
+    assert sinks.latest_snapshot(spark, root) > first
