@@ -4,8 +4,9 @@ Items and document windows of the items' length are words; a quote may differ by
 share of its words.  A CGK embedding reads a sequence with a random walk that stays
 on a word or moves on, depending on step and word.  Sequences that differ by few
 edits give walks that agree in most steps, so the words read at a few sampled steps
-form a hash key that both are likely to share.  Independent walks are repeated until
-the wanted recall, and every match is confirmed by its exact edit distance.
+form a hash key that both are likely to share.  Independent walks are repeated, for
+items of each length, until they find the wanted share of trial quotes with the most edits
+allowed, all in the half that walks read.  Every match is confirmed by its exact edit distance.
 
 An edit breaks at most two pairs of neighbouring words.  So windows with more pairs
 unknown to all items than that allows cannot match and are skipped first.
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 
 from regiolens.llm.text_arrays import LOWER, WORD, mixed, pieces, run_hashes, runs, window_hashes
 
-WALKS = 24
 SAMPLES = 4
+REACH = 60  # steps a walk may take: in longer ones, edited copies seldom stay in step
+TRIALS = 500
+MOST_WALKS = 2_000
 BLOCK_WORDS = 2_000_000  # item words held at a time: 16 MB
 
 
@@ -46,9 +49,13 @@ def edit_distance(item: np.ndarray, words: np.ndarray, most: int) -> tuple[int,
 
 
 class ItemIndex:
-    """The items in classes of similar length, with the keys of all their walks."""
+    """The items in classes of similar length, with the keys of all their walks.
 
-    def __init__(self, keys: list, items: list[np.ndarray], edit_share: float):
+    ``walks`` has the number of walks of each class; without it, trials find the number for ``recall``.
+    """
+
+    def __init__(self, keys: list, items: list[np.ndarray], edit_share: float, recall: float = 0.98,
+                 walks: list[int] | None = None):
         self.keys, self.items, self.edit_share = keys, items, edit_share
         self.known = np.zeros(1 << 22, bool)
         for item in items:
@@ -59,15 +66,32 @@ class ItemIndex:
             own = [i for i in order if len(items[i]) <= max(shortest + 1, shortest * 1.2)]
             order = order[len(own):]
             flat = np.concatenate([items[i][:shortest] for i in own])
-            walks = [self._walk(flat, np.arange(len(own)) * shortest, shortest, walk) for walk in range(WALKS)]
-            ranks = [np.argsort(x, kind="stable") for x in walks]
-            self.classes.append((shortest, int(edit_share * len(items[own[-1]])), np.array(own),
-                                 [(x[r], r) for x, r in zip(walks, ranks)]))
+            most = int(edit_share * len(items[own[-1]]))
+            n_walks = walks[len(self.classes)] if walks else self._walks_needed(flat.reshape(-1, shortest), most, recall)
+            found = [self._walk(flat, np.arange(len(own)) * shortest, shortest, walk) for walk in range(n_walks)]
+            ranks = [np.argsort(x, kind="stable") for x in found]
+            self.classes.append((shortest, most, np.array(own), [(x[r], r) for x, r in zip(found, ranks)]))
+
+    @classmethod
+    def _walks_needed(cls, items: np.ndarray, most: int, recall: float) -> int:
+        """How many walks find the share ``recall`` of copies with ``most`` words of their first half replaced."""
+        pick, steps = np.random.default_rng(0), min(items.shape[1], 2 * REACH)
+        most = -(-most * steps // items.shape[1])  # as dense in the part of a long item that walks read
+        exact = items[:, :steps][np.linspace(0, len(items) - 1, TRIALS).astype(int)]
+        places = np.argsort(pick.random((TRIALS, (steps + 1) // 2)), axis=1)[:, :most]
+        edited = exact.copy()
+        np.put_along_axis(edited, places, pick.integers(1, 1 << 63, places.shape, np.uint64), axis=1)
+        at, missed = np.arange(TRIALS) * steps, np.ones(TRIALS, bool)
+        for walk in range(MOST_WALKS):
+            missed &= cls._walk(exact.ravel(), at, steps, walk) != cls._walk(edited.ravel(), at, steps, walk)
+            if missed.mean() <= 1 - recall:
+                return walk + 1
+        raise ValueError(f"{MOST_WALKS} walks do not find {recall:.0%} of quotes with {most} edits in {steps} words")
 
     @staticmethod
     def _walk(words: np.ndarray, at: np.ndarray, steps: int, walk: int) -> np.ndarray:
         """Walk from each position and hash the words read at the sampled steps."""
-        turns = mixed(np.arange(steps, dtype=np.uint64) + np.uint64((walk + 1) << 32)) | np.uint64(1)
+        turns = mixed(np.arange(min(steps, REACH), dtype=np.uint64) + np.uint64((walk + 1) << 32)) | np.uint64(1)
         sampled = set(np.argsort(turns)[:SAMPLES].tolist())
         key, at = np.zeros(len(at), np.uint64), at.copy()
         for step in range(max(sampled) + 1):
@@ -122,12 +146,13 @@ def _words(column: pa.Array):
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                  item_key: str = "item_id", item_text: str = "text", edit_share: float = 0.15,
-                 least_words: int = 5) -> DataFrame:
+                 least_words: int = 5, recall: float = 0.98) -> DataFrame:
     """Pairs of documents and benchmark items they quote, one row for each.
 
     Words are runs of letters and digits, A-Z as a-z, so punctuation and layout do not
     matter.  A quote differs from the whole item by at most ``edit_share`` of the item's
-    words, rounded down.  Columns: both keys, ``edits``, and ``first_word`` and
+    words, rounded down.  Exact quotes are all found; of the hardest ones, with the most
+    edits close together, about the share ``recall``.  Columns: both keys, ``edits``, and ``first_word`` and
     ``n_words`` of the quote with the fewest edits.
 
     Items that are null or have fewer than ``least_words`` words are too common to be
@@ -148,7 +173,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id"
                   for a, b in zip(at[:-1], at[1:])] if len(table) else []
         kept = [i for i, x in enumerate(sought) if len(x) >= least_words]
         keys = [table["item"][i].as_py() for i in kept]
-        shared = spark.sparkContext.broadcast((keys, [sought[i] for i in kept], edit_share))
+        sought = [sought[i] for i in kept]
+        walks = [len(found) for *_, found in ItemIndex(keys, sought, edit_share, recall).classes]
+        shared = spark.sparkContext.broadcast((keys, sought, edit_share, recall, walks))
 
         def search(batches, shared=shared):
             if not shared.value[0]:

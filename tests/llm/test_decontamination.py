@@ -34,3 +34,16 @@ def test_finds_exact_and_edited_quotes_only(spark, documents):
     assert len(found) == len(expected)
     none = spark.createDataFrame([], "item_id long, text string")
     assert contaminated(documents(rows), none).count() == contaminated(documents([]), none).count() == 0
+
+
+def test_finds_quotes_with_the_most_edits_close_together(spark, documents):
+    items = [(i, prose(3000 + i, (20, 40, 59, 400)[i % 4])) for i in range(200)]
+    pick, rows = random.Random(5), []
+    for i, text in items:
+        words = text.split()
+        for place in pick.sample(range(len(words) // 2), int(0.15 * len(words))):
+            words[place] = f"changed{place}"
+        rows.append((i, f"{prose(i, 30)} {' '.join(words)} {prose(-i, 30)}"))
+    found = {(r.doc_id, r.item_id) for r in contaminated(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    for kind in range(4):
+        assert sum((i, i) in found for i in range(kind, 200, 4)) >= 46
