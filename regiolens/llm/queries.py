@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiolens.llm import (decontamination, importance_sampling, language_id, license_scan, near_duplicates, packing,
-                           quality_ledger, toxicity, url_templates)
+                           quality_ledger, sharding, toxicity, url_templates)
+from regiolens.session import work_dir
 
 TARGET_TEXTS = 20_000
+SHARDS = 24
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,3 +93,12 @@ def importance_sample(spark: SparkSession, documents: DataFrame, folder: str) ->
 def document_sample(spark: SparkSession, folder: str) -> DataFrame:
     """An importance sample of the documents."""
     return importance_sample(spark, _table(spark, folder, "documents"), folder)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents into 24 shards; returns each one's place, and its shard if there were one more."""
+    written = sharding.write_shards(_table(spark, folder, "documents"), SHARDS, work_dir(spark, "shards"))
+    text = F.coalesce("document.text", F.lit("")).cast("binary")
+    return written.select("document.doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                          F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+                          sharding.shard_of(F.col("document.doc_id"), SHARDS + 1).alias("grown_shard"))
