@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ROWS_AT_ONCE = 5_000  # rows that one window numbers, about
+ROWS_AT_ONCE = 1_000  # rows that one window numbers, about
+ROW_GROUP_BYTES = 16 << 20  # what a task holds of a file before it writes it
 
 
 def jump(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -65,6 +66,6 @@ def write_shards(documents: DataFrame, shards: int, folder: str, key: str = "doc
     number = F.row_number().over(Window.partitionBy("shard", "part").orderBy("place")) - 1
     placed = rows.withColumn("number", number).join(starts, ["shard", "part"]).select(
         "shard", (F.col("start") + F.col("number")).alias("slot"), "document")
-    placed.write.partitionBy("shard").parquet(folder)
+    placed.write.partitionBy("shard").option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
     schema = T.StructType([*placed.schema.fields[1:], placed.schema["shard"]])
     return spark.read.schema(schema).parquet(folder)
