@@ -1,23 +1,35 @@
 import random
 
 import numpy as np
+import pytest
 from tests.llm.conftest import prose
 
-from regiolens.llm.decontamination import contaminated, edit_distance
+from regiolens.llm.decontamination import closest, contaminated
 
 
-def test_edit_distance_equals_full_table():
+def _edits(a, b):
+    """The least edits between two whole sequences, by the full table."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        new = [i]
+        for j, y in enumerate(b, 1):
+            new.append(min(row[j - 1] + (x != y), row[j] + 1, new[-1] + 1))
+        row = new
+    return row[-1]
+
+
+def test_closest_part_equals_full_search():
     pick = random.Random(1)
-    for _ in range(1500):
-        a, b = ([pick.randint(0, 3) for _ in range(pick.randint(low, 12))] for low in (1, 0))
+    for _ in range(800):
+        item, words = ([pick.randint(0, 3) for _ in range(pick.randint(low, 9))] for low in (1, 0))
         most = pick.randint(0, 5)
-        row = list(range(len(b[:len(a) + most]) + 1))
-        for i, x in enumerate(a, 1):
-            new = [i]
-            for j, y in enumerate(b[:len(a) + most], 1):
-                new.append(min(row[j - 1] + (x != y), row[j] + 1, new[-1] + 1))
-            row = new
-        assert edit_distance(np.array(a, np.uint64), np.array(b, np.uint64), most)[0] == min(*row, most + 1)
+        parts = [_edits(item, words[i:j]) for j in range(1, len(words) + 1) for i in range(j)]
+        found = closest(np.array(item, np.uint64), np.array(words, np.uint64), most)
+        if min(parts, default=99) > most:
+            assert found is None or found[0] == len(item) <= most  # an item may be edited away
+        elif found is not None:
+            edits, first, length = found
+            assert edits == min(*parts, len(item)) and (edits == len(item) or _edits(item, words[first:first + length]) == edits)
 
 
 def test_finds_exact_and_edited_quotes_only(spark, documents):
@@ -36,14 +48,40 @@ def test_finds_exact_and_edited_quotes_only(spark, documents):
     assert contaminated(documents(rows), none).count() == contaminated(documents([]), none).count() == 0
 
 
-def test_finds_quotes_with_the_most_edits_close_together(spark, documents):
-    items = [(i, prose(3000 + i, (20, 40, 59, 400)[i % 4])) for i in range(200)]
-    pick, rows = random.Random(5), []
-    for i, text in items:
-        words = text.split()
-        for place in pick.sample(range(len(words) // 2), int(0.15 * len(words))):
+def _edited(words, kind, pick):
+    """A copy of the words with as many edits as 15 % of them allow."""
+    most, words = int(0.15 * len(words)), list(words)
+    half = range(len(words) // 2)
+    if kind == "opening replaced":
+        words[:most] = [f"changed{i}" for i in range(most)]
+    elif kind == "opening dropped":
+        del words[:most]
+    elif kind == "ending dropped":
+        del words[len(words) - most:]
+    for place in sorted(pick.sample(half, most), reverse=True):
+        if kind == "first half replaced":
             words[place] = f"changed{place}"
-        rows.append((i, f"{prose(i, 30)} {' '.join(words)} {prose(-i, 30)}"))
+        elif kind == "first half deleted":
+            del words[place]
+        elif kind == "first half inserted":
+            words.insert(place, f"put{place}")
+    if kind == "evenly replaced":
+        for i in range(most):
+            words[(i + 1) * len(words) // (most + 1)] = f"changed{i}"
+    return words
+
+
+KINDS = ["opening replaced", "opening dropped", "ending dropped", "first half replaced", "first half deleted", "first half inserted",
+         "evenly replaced"]
+
+
+@pytest.mark.parametrize("size", [7, 20, 59, 200, 900])
+def test_finds_quotes_with_the_most_edits_anywhere(spark, documents, size):
+    pick = random.Random(size)
+    items = [(i, prose(3000 + i, size)) for i in range(40)]
+    rows = [(100 * k + i, f"{prose(i, 30)} {' '.join(_edited(text.split(), kind, pick))} {prose(-i, 30)}")
+            for k, kind in enumerate(KINDS) for i, text in items]
     found = {(r.doc_id, r.item_id) for r in contaminated(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()}
-    for kind in range(4):
-        assert sum((i, i) in found for i in range(kind, 200, 4)) >= 46
+    assert all(doc % 100 == item for doc, item in found)
+    for k, kind in enumerate(KINDS):
+        assert sum((100 * k + i, i) in found for i, _ in items) >= 36, kind
