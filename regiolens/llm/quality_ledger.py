@@ -51,6 +51,9 @@ def quality_ledger(documents: DataFrame, key: str = "doc_id", text: str = "text"
     word, ``n_dup_lines`` those equal to an earlier one, and ``n_repeat_words`` the
     words in three-word windows that the text holds twice or more.  A null text has
     no words.
+
+    The measurements leave through a generator, which filters on them cannot pass: so
+    Spark takes them once for each text, whatever a policy asks of the ledger.
     """
     measured = (documents.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
                 .withColumn("words", F.expr(f"filter(split(text, '{_SPACE}'), w -> w != '')"))
@@ -58,12 +61,13 @@ def quality_ledger(documents: DataFrame, key: str = "doc_id", text: str = "text"
                 .withColumn("windows", F.expr(f"if(size(words) < 3, cast(array() as array<bigint>), {_WINDOWS})"))
                 .withColumn("repeated", F.expr("if(size(array_distinct(windows)) = size(windows), "
                                                f"cast(array() as array<int>), {_REPEATED})"))
-                .select("key", F.size("words").cast("long").alias("n_words"),
-                        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-                        F.length(F.regexp_replace("text", "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-                        F.size("lines").cast("long").alias("n_lines"),
-                        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-                        F.expr(_COVERED).alias("n_repeat_words")))
+                .select("key", F.inline(F.array(F.struct(
+                    F.size("words").cast("long").alias("n_words"),
+                    F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+                    F.length(F.regexp_replace("text", "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+                    F.size("lines").cast("long").alias("n_lines"),
+                    (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+                    F.expr(_COVERED).alias("n_repeat_words"))))))
     bits = " | ".join(f"if({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(rules.values()))
     return measured.withColumn("failed_bits", F.expr(bits)).withColumnRenamed("key", key)
 

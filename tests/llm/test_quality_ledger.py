@@ -30,3 +30,12 @@ def test_policies_and_ablation_read_the_ledger(documents):
     assert {r.doc_id for r in ledger.where(passes("prose-1")).collect()} == {1}
     effect = {(r.policy, r.rule): (r.n_failed, r.n_failed_alone) for r in ablation(ledger).collect()}
     assert effect["prose-1", "many_symbols"] == (2, 1) and effect["base", "few_words"] == (2, 2)
+
+
+def test_filters_stay_above_the_measurements(documents):
+    ledger = quality_ledger(documents([(1, "a b c " * 30), (2, None)]))
+    kept = ledger.where(passes("prose-1")).where("n_words > 10")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Filter") < plan.index("Generate") and plan.count("array_distinct") == ledger._jdf.queryExecution(
+        ).optimizedPlan().toString().count("array_distinct")
+    assert kept.count() == 0
