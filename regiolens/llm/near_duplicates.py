@@ -5,10 +5,10 @@ are computed, each key from a few minhashes, and every pair of one key from each
 collection is the key of one hash table.  So m * m tables cost 2 * m keys, about
 the square root of the minhashes that separate tables need.
 
-Documents that share a table key fall into one candidate group, in which all
-pairs are compared on full sets.  Work is saved, never pairs: equal sets are
-merged first, sets already known to be connected are not compared again, and
-groups too large for one task are split into blocks that meet pairwise.
+Documents that share a table key fall into one candidate group, in which those that
+share one are compared on full sets.  Equal sets are merged first, sets already known to be
+connected are not compared again, and groups too large for one task are split into
+blocks that meet pairwise.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from regiolens.session import truncate_lineage
 HASHES_PER_KEY = 3
 MISSED = 0.001  # share of pairs right at the threshold that share no table key
 BLOCK_SHINGLES = 2_000_000  # sets of one comparison block: 16 MB
+BLOCK_SETS = 500
 
 
 def _shingle_sets(column: pa.Array, size: int):
@@ -80,14 +81,15 @@ def _sketches(documents: DataFrame, key: str, text: str, size: int, percent: int
         sketch, "id long, n_shingles long, set_hash binary, bands array<long>")
 
 
-def _linked(ids: np.ndarray, sets: list[np.ndarray], sides: np.ndarray, percent: int):
+def _linked(ids: np.ndarray, sets: list[np.ndarray], sides: np.ndarray, bands: np.ndarray, percent: int):
     """Edges that connect all sets similar enough; sides: the block each set is from.
 
-    Sets of one block are compared with each other only when there is one block.
+    Sets of one block are compared with each other only when there is one block, and any two
+    only when they have a key of each collection in common.
     """
     lengths = np.array([len(x) for x in sets])
     order = np.argsort(lengths, kind="stable")
-    ids, lengths, sides, sets = ids[order], lengths[order], sides[order], [sets[i] for i in order]
+    ids, lengths, sides, sets, bands = ids[order], lengths[order], sides[order], [sets[i] for i in order], bands[order]
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(lengths)])
     root, marked, across = np.arange(len(ids)), np.zeros(len(values), bool), sides.min() != sides.max()
@@ -96,6 +98,7 @@ def _linked(ids: np.ndarray, sets: list[np.ndarray], sides: np.ndarray, percent:
         other = np.flatnonzero(root[i + 1:end] != root[i]) + i + 1
         if across:
             other = other[sides[other] != sides[i]]
+        other = other[(bands[other] == bands[i]).reshape(len(other), 2, -1).any(axis=2).all(axis=1)]
         if not len(other):
             continue
         own = codes[starts[i]:starts[i + 1]]
@@ -142,14 +145,14 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     candidates = connected_components(members.join(shared, "table_key").select(
         F.col("set_id").alias("a"), F.col("first").alias("b"))).withColumnRenamed("component", "candidate_group")
 
-    sized = truncate_lineage(spark, candidates.join(sets.select(F.col("set_id").alias("node"), "n_shingles"), "node"),
+    sized = truncate_lineage(spark, candidates.join(sets.select(F.col("set_id").alias("node"), "n_shingles", "bands"), "node"),
                              "candidates")
     blocks = sized.groupBy("candidate_group").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
     placed = (sized.join(blocks, "candidate_group")
               .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("node", "candidate_group", "block", F.least("block", "other").alias("low"),
+              .select("node", "candidate_group", "block", "bands", F.least("block", "other").alias("low"),
                       F.greatest("block", "other").alias("high")))
 
     def shingled(batches):
@@ -167,7 +170,7 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
         ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
         flat = lists.flatten().to_numpy(zero_copy_only=False)
         edges = list(_linked(group["node"].to_numpy(), [flat[i:j] for i, j in zip(ends[:-1], ends[1:])],
-                             group["block"].to_numpy(), percent))
+                             group["block"].to_numpy(), np.array(group["bands"].to_pylist(), np.int64), percent))
         return pa.table({"a": pa.array([x for x, _ in edges], pa.int64()), "b": pa.array([x for _, x in edges], pa.int64())})
 
     links = (placed.join(chosen, "node").groupBy("candidate_group", "low", "high")
@@ -175,6 +178,7 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     groups = connected_components(links)
     labelled = sets.join(groups, sets.set_id == groups.node, "left").select(
         "set_hash", F.coalesce("component", "set_id").alias("component_id"))
-    result = sketches.join(labelled, "set_hash", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    result = sketches.join(labelled, "set_hash", "left").withColumn(
+        "component_id", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")))
     return result.select(F.col("id").alias(key), "n_shingles", "component_id",
                          F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))

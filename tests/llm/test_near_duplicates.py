@@ -44,16 +44,19 @@ def test_equals_all_pairs_comparison(documents):
 
 
 def test_groups_split_into_blocks_lose_no_link(documents, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1000)
     rows = _rows()
-    found = near_duplicates.near_duplicate_groups(documents(rows), shingle_words=3, percent=85).collect()
-    assert {r.doc_id: r.component_id for r in found} == _expected(rows, 3, 85)
+    for limit, size in (("BLOCK_SHINGLES", 1000), ("BLOCK_SETS", 7)):
+        with monkeypatch.context() as patch:
+            patch.setattr(near_duplicates, limit, size)
+            found = near_duplicates.near_duplicate_groups(documents(rows), shingle_words=3, percent=85).collect()
+            assert {r.doc_id: r.component_id for r in found} == _expected(rows, 3, 85)
 
 
 def test_missing_keys_repeated_rows_and_empty_table(documents):
-    found = near_duplicates.near_duplicate_groups(documents([(None, "a b c"), (7, "a b c"), (7, "a b c")])).collect()
+    rows = [(None, "a b c"), (7, "a b c"), (7, "a b c"), (None, None)]
+    found = near_duplicates.near_duplicate_groups(documents(rows)).collect()
     assert sorted((str(r.doc_id), r.component_id, r.kept) for r in found if r.doc_id) == [("7", 7, True)] * 2
-    assert [r.kept for r in found if r.doc_id is None] == [False] or len(found) == 3
+    assert [(r.component_id, r.kept) for r in found if r.doc_id is None] == [(None, True)] * 2
     assert near_duplicates.near_duplicate_groups(documents([])).count() == 0
 
 
