@@ -92,13 +92,15 @@ def _linked(ids: np.ndarray, sets: list[np.ndarray], sides: np.ndarray, bands: n
     ids, lengths, sides, sets, bands = ids[order], lengths[order], sides[order], [sets[i] for i in order], bands[order]
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(lengths)])
+    half = bands.shape[1] // 2
     root, marked, across = np.arange(len(ids)), np.zeros(len(values), bool), sides.min() != sides.max()
     for i in range(len(ids) - 1):
         end = np.searchsorted(lengths, lengths[i] * 100 // percent, "right")
         other = np.flatnonzero(root[i + 1:end] != root[i]) + i + 1
         if across:
             other = other[sides[other] != sides[i]]
-        other = other[(bands[other] == bands[i]).reshape(len(other), 2, -1).any(axis=2).all(axis=1)]
+        same = bands[other] == bands[i]
+        other = other[same[:, :half].any(axis=1) & same[:, half:].any(axis=1)]
         if not len(other):
             continue
         own = codes[starts[i]:starts[i + 1]]
