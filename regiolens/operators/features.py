@@ -101,18 +101,22 @@ def days_since_last_event(panel: DataFrame) -> DataFrame:
     return panel.select("region", "day", F.datediff("day", last).cast("int").alias("days_since_last"))
 
 
-def training_panel(panel: DataFrame, certificates: DataFrame,
-                   warmup_days: int = WARMUP_DAYS) -> DataFrame:
-    """Labels and past-only features on the full panel, then warm-up and newest day dropped."""
+def panel_features(panel: DataFrame, certificates: DataFrame) -> DataFrame:
+    """Every panel row with its label, its past-only features and its ``rank`` among the region's days."""
     labelled = certified_labels(panel, certificates)
     w = _day_window()
-    full = labelled.select(
+    return labelled.select(
         "region", "day", "event_count", "label",
         F.weekday("day").cast("int").alias("weekday"), F.month("day").cast("int").alias("month"),
         *[F.coalesce(F.sum("event_count").over(w.rangeBetween(-k, -1)), F.lit(0)).cast("bigint")
           .alias(f"prev_{k}d") for k in (1, 7, 30)],
         F.datediff("day", F.max(F.when(F.col("event_count") > 0, F.col("day")))
                    .over(w.rowsBetween(Window.unboundedPreceding, -1))).cast("int").alias("days_since_last"),
-        F.row_number().over(w).alias("_rank"))
+        F.row_number().over(w).alias("rank"))
+
+
+def training_panel(panel: DataFrame, certificates: DataFrame,
+                   warmup_days: int = WARMUP_DAYS) -> DataFrame:
+    """Labels and past-only features on the full panel, then warm-up and newest day dropped."""
     newest = panel.select(F.max("day")).scalar()
-    return full.where((F.col("_rank") > warmup_days) & (F.col("day") < newest)).drop("_rank")
+    return panel_features(panel, certificates).where((F.col("rank") > warmup_days) & (F.col("day") < newest)).drop("rank")

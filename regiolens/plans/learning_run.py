@@ -10,14 +10,17 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from datetime import date
+from hashlib import sha256
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiolens.operators import learning, quality
 from regiolens.plans.workspace import Workspace
-from regiolens.session import work_dir
+from regiolens.session import shared_root, work_dir
+from regiolens.sources import sinks
 
 
 @dataclass
@@ -45,8 +48,33 @@ def save_model(model: LogisticRegressionModel, encoding: learning.Encoding, spli
     ranges.coalesce(1).write.json(f"{path}/ranges")
 
 
-def fit_candidate(ws: Workspace, save: bool = True) -> FittedCandidate:
-    split = ws.keep(learning.chronological_split(ws.training_panel), "split")
+@dataclass
+class Champion:
+    """A stored model with the encoding of its own training."""
+
+    model: LogisticRegressionModel
+    encoding: learning.Encoding
+    trained_until: date
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Champion:
+        encoding = learning.Encoding(**json.loads(spark.read.text(f"{path}/encoding").first()["value"]))
+        last = spark.read.json(f"{path}/ranges").where("part = 'train'").select(F.to_date("last_day")).first()[0]
+        return cls(LogisticRegressionModel.load(f"{path}/model"), encoding, last)
+
+    @classmethod
+    def current(cls, spark: SparkSession, registry: str) -> Champion | None:
+        """The last promoted candidate of a registry."""
+        latest = sinks.latest_snapshot(spark, registry)
+        return None if latest is None else cls.load(spark, spark.read.json(f"{latest}/{sinks.MANIFEST}").first()["model_path"])
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        return learning.score(self.model, learning.encode(rows, self.encoding))
+
+
+def fit_candidate(ws: Workspace, save: bool = True, split: DataFrame | None = None) -> FittedCandidate:
+    """Fit on the train rows of ``split``, by default the chronological one, and score its test rows."""
+    split = ws.keep(learning.chronological_split(ws.training_panel) if split is None else split, "split")
     train_rows = split.where(F.col("part") == "train")
     _check_gate(train_rows)
     encoding = learning.fit_encoding(train_rows)
@@ -121,12 +149,9 @@ def learning_report(ws: Workspace, champion_path: str | None = None) -> DataFram
     clean = F.lit(True)
     champ_m, champ_end = None, None
     if champion_path is not None:
-        champ = LogisticRegressionModel.load(f"{champion_path}/model")
-        ranges = ws.spark.read.json(f"{champion_path}/ranges")
-        champ_end = ranges.where(F.col("part") == "train").select(F.max(F.to_date("last_day"))).scalar()
-        encoding = learning.Encoding(**json.loads(ws.spark.read.text(f"{champion_path}/encoding").first()["value"]))
-        champ_m = learning.metric_scalars(learning.classifier_metrics(
-            learning.score(champ, learning.encode(cand.split.where(F.col("part") == "test"), encoding))))
+        champion = Champion.load(ws.spark, champion_path)
+        champ_end = F.lit(champion.trained_until)
+        champ_m = learning.metric_scalars(learning.classifier_metrics(champion.score(cand.split.where(F.col("part") == "test"))))
         clean = F.coalesce(champ_end < test_start, F.lit(False))
     feed = ws.feed
     report = quality.quality_report(feed.flagged, feed.links, feed.measures, feed.unmapped, feed.duplicates)
@@ -150,21 +175,17 @@ def learning_cycle(spark, folder: str, registry_root: str | None = None) -> Data
     """The weekly learning run over the table folder.
 
     The panel is written (materialized) by the workspace and the report is
-    written to the shared folder.  With ``registry_root``, the current
-    champion is the newest published entry there, and a promoted candidate
-    is published as the new champion; the previous entry is never touched.
+    written to the shared folder.  The current champion is the newest published entry of
+    ``registry_root``, by default a registry of this table folder in the shared one.  A promoted
+    candidate is published there as the new champion; the previous entry is never touched.
     """
-    from regiolens.sources import sinks
-
     ws = Workspace(spark, folder)
-    champion = None
-    if registry_root is not None:
-        latest = sinks.latest_snapshot(ws.spark, registry_root)
-        if latest is not None:
-            champion = ws.spark.read.json(f"{latest}/{sinks.MANIFEST}").first()["model_path"]
+    registry_root = registry_root or f"{shared_root(ws.spark)}/regiolens/champions-{sha256(folder.encode()).hexdigest()[:12]}"
+    latest = sinks.latest_snapshot(ws.spark, registry_root)
+    champion = None if latest is None else ws.spark.read.json(f"{latest}/{sinks.MANIFEST}").first()["model_path"]
     rep = ws.keep(learning_report(ws, champion), "learning-report")
     row = rep.first()
-    if registry_root is not None and row["status"] == "trained" and row["_promote"]:
+    if row["status"] == "trained" and row["_promote"]:
         entry = rep.select(F.col("_candidate_path").alias("model_path"))
         sinks.publish({}, entry, registry_root)
     return rep.drop(*[c for c in rep.columns if c.startswith("_")])
