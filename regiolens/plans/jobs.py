@@ -6,18 +6,25 @@ Jobs only compose operators; the semantics live in ``regiolens.operators``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiolens.operators import context, features, learning, periods, quality, regions, rollups, verified
+from regiolens.operators import alert_spans, context, evidence, features, learning, periods, quality, regions, rollups, verified
 from regiolens.operators import feed as feed_ops
-from regiolens.plans import learning_run
+from regiolens.operators.overview import period_overview
+from regiolens.plans import learning_run, publishing
 from regiolens.plans.workspace import Workspace
+from regiolens.session import work_dir
+from regiolens.sources import sinks
 from regiolens.sources.geojson import polygon_summary
 from regiolens.sources.geojson import region_polygons as region_polygons_of
 
 # Reporting instant used by the readiness score and published snapshots.
 REPORT_AS_OF = "2025-01-10 00:00:00"
+OVERVIEW_PERIODS = ((date(2024, 5, 1), date(2024, 8, 15)), (date(2024, 10, 1), date(2024, 11, 30)))
 
 
 def _ws(spark: SparkSession, folder: str) -> Workspace:
@@ -58,13 +65,8 @@ def feed_normalize(spark, folder, output_root: str | None = None):
 
     A feed that fails its checks publishes nothing, so readers keep the previous snapshot.
     """
-    from regiolens.session import work_dir
-    from regiolens.sources import sinks
-
     ws = _ws(spark, folder)
-    f = ws.feed
-    snapshot = sinks.publish(f.as_dict(), f.events.agg(F.count(F.lit(1)).alias("events")),
-                             output_root or work_dir(ws.spark, "normalized-feed"))
+    snapshot = publishing.publish_feed(ws, output_root or work_dir(ws.spark, "normalized-feed"))
     return sinks.read_snapshot_table(ws.spark, snapshot, "events")
 
 
@@ -237,21 +239,10 @@ def label_coverage(spark, folder):
     return quality.label_coverage(f.flagged, f.links)
 
 
-def _report(ws: Workspace) -> DataFrame:
-    f = ws.feed
-    return quality.quality_report(f.flagged, f.links, f.measures, f.unmapped, f.duplicates)
-
-
 def quality_report(spark, folder, output_root: str | None = None):
     """Write the report as one snapshot and return the written row, whatever its gate says."""
-    from regiolens.session import work_dir
-    from regiolens.sources import sinks
-
     ws = _ws(spark, folder)
-    report = ws.keep(_report(ws), "quality-report")
-    snapshot = sinks.publish({"quality_report": report}, report.select("blocking", "gate_passed"),
-                             output_root or work_dir(ws.spark, "quality-reports"))
-    return sinks.read_snapshot_table(ws.spark, snapshot, "quality_report")
+    return publishing.publish_report(ws, output_root or work_dir(ws.spark, "quality-reports"))
 
 
 def run_quality_gate(spark, folder, output_root: str | None = None):
@@ -268,24 +259,19 @@ def quality_by_source(spark, folder):
 
 
 def serving_readiness(spark, folder):
-    return quality.serving_readiness(_report(_ws(spark, folder)))
-
-
-def _score(ws: Workspace, learning_df: DataFrame, as_of: str) -> DataFrame:
-    beats = learning_df.select(F.max(F.col("beats_baseline").cast("int")) == 1).scalar()
-    return quality.readiness_score(_report(ws), beats, F.to_timestamp(F.lit(as_of)))
+    return quality.serving_readiness(_ws(spark, folder).report)
 
 
 def readiness_score(spark, folder, as_of: str = REPORT_AS_OF):
     ws = _ws(spark, folder)
-    return _score(ws, learning_run.learning_report(ws), as_of)
+    return publishing.score(ws, learning_run.learning_report(ws), as_of)
 
 
 def quality_advice(spark, folder, as_of: str = REPORT_AS_OF):
     ws = _ws(spark, folder)
-    rep = _report(ws)
+    rep = ws.report
     learn = learning_run.learning_report(ws)
-    age = _score(ws, learn, as_of).select(F.max("age_days")).scalar()
+    age = publishing.score(ws, learn, as_of).select(F.max("age_days")).scalar()
     return quality.quality_advice(rep, learn, quality.serving_readiness(rep), age)
 
 
@@ -398,8 +384,6 @@ def build_context_marts(spark, folder, output_root: str | None = None) -> tuple[
     Absent or empty incident or alert inputs give empty marts and an inactive
     source; absent boundaries fail.
     """
-    from regiolens.session import work_dir
-    from regiolens.sources import sinks
     from regiolens.sources.tables import require_columns
 
     ws = _ws(spark, folder)
@@ -426,54 +410,28 @@ def context_marts(spark, folder):
 
 def snapshot_publish(spark, folder, generated_at: str = REPORT_AS_OF, output_root: str | None = None,
                      history_root: str | None = None):
-    """Publish the marts and a manifest; append the run to the health history.
+    """Publish the marts and a manifest; append the run to the health history.  Returns the manifest row."""
+    ws = _ws(spark, folder)
+    return publishing.publish_snapshot(ws, generated_at, output_root or work_dir(ws.spark, "snapshots"),
+                                       history_root or work_dir(ws.spark, "history"))
 
-    Returns the manifest row.  The run joins the newest history published under
-    ``history_root``, or starts one; the result is written to a new version folder
-    there and becomes current when its manifest exists.
-    """
-    from regiolens.operators.history import upsert_history
-    from regiolens.session import work_dir
-    from regiolens.sources import sinks
 
+def region_period_overview(spark, folder, periods: Sequence[tuple[date, date]] = OVERVIEW_PERIODS, snapshot: str | None = None):
+    """The overview of chosen periods from a published ``snapshot``; publishes one first when none is named."""
     ws = _ws(spark, folder)
-    f = ws.feed
-    report = _report(ws)
-    learn = learning_run.learning_report(ws)
-    score = _score(ws, learn, generated_at)
-    marts = {
-        "daily_totals": ws.daily_totals, "resolution_daily": ws.resolution_daily,
-        "pair_coverage": rollups.pair_coverage(f.facts),
-        "region_daily": ws.region_daily,
-        "region_summary": rollups.region_summary(f.linked),
-        "category_summary": rollups.category_summary(f.events),
-        "incident_daily": ws.incident_daily, "interval_daily": ws.interval_daily,
-    }
-    at = F.to_timestamp(F.lit(generated_at))
-    manifest = report.select(
-        at.alias("generated_at"), "event_rows", "link_rows", "measure_rows", "latest_event_at",
-        "gate_passed", score.select(F.max("score")).scalar().alias("score"),
-        learn.select(F.max(F.col("model_ready").cast("int")) == 1).scalar().alias("model_ready"),
-        ws.coverage.select(F.count(F.lit(1))).scalar().alias("sources"))
-    root = output_root or work_dir(ws.spark, "snapshots")
-    snapshot = sinks.publish(marts, manifest, root)
-    run = report.select(
-        F.date_format(at, "yyyy-MM-dd'T'HH:mm:ssXXX").alias("generated_at"),
-        F.date_format("latest_event_at", "yyyy-MM-dd'T'HH:mm:ssXXX").alias("latest_source_event_at"),
-        score.select(F.max("score")).scalar().alias("technical_readiness_score"),
-        F.col("coverage").alias("region_coverage_rate"),
-        F.col("recent_coverage").alias("recent_region_coverage_90d"),
-        learn.select(F.max("candidate_ap")).scalar().alias("candidate_average_precision"),
-        learn.select(F.max("candidate_brier")).scalar().alias("candidate_brier_score"),
-        learn.select(F.max(F.col("model_ready").cast("int")) == 1).scalar().alias("model_ready_for_serving"),
-        "warnings", F.lit(1).cast("bigint").alias("_seq"))
-    hroot = history_root or work_dir(ws.spark, "history")
-    latest = sinks.latest_snapshot(ws.spark, hroot)
-    history = (ws.spark.createDataFrame([], run.schema) if latest is None
-               else sinks.read_snapshot_table(ws.spark, latest, "history").withColumnRenamed("seq", "_seq"))
-    sinks.publish({"history": upsert_history(history, run)}, run.select("generated_at"), hroot)
-    return ws.spark.read.json(f"{snapshot}/{sinks.MANIFEST}",
-                              schema="generated_at timestamp, event_rows bigint, link_rows bigint, "
-                                     "measure_rows bigint, latest_event_at timestamp, "
-                                     "gate_passed boolean, score bigint, model_ready boolean, "
-                                     "sources bigint")
+    if snapshot is None:
+        snapshot = sinks.publish(publishing.marts(ws), ws.coverage.select("source", "rows"), work_dir(ws.spark, "snapshots"))
+    marts = {name: sinks.read_snapshot_table(ws.spark, snapshot, name) for name in (
+        "daily_totals", "region_daily", "incident_daily", "interval_daily", "source_coverage", "region_universe")}
+    return period_overview(marts, verified.verified_feed(ws.table("verified_cards")), periods)
+
+
+# -- evidence and alerts ------------------------------------------------------------------------
+def event_evidence(spark, folder):
+    f = _ws(spark, folder).feed
+    return evidence.event_evidence(f.linked, f.provenance)
+
+
+def event_warning_times(spark, folder):
+    ws = _ws(spark, folder)
+    return alert_spans.warning_times(ws.feed.linked, ws.keep(ws.alert_rows, "alerts"))

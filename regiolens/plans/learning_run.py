@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from regiolens.operators import learning, quality
 from regiolens.plans.workspace import Workspace
-from regiolens.session import shared_root, work_dir
+from regiolens.session import FailedCheck, shared_root, work_dir
 from regiolens.sources import sinks
 
 
@@ -36,7 +36,7 @@ class FittedCandidate:
 def _check_gate(rows: DataFrame) -> None:
     failed = [r["check"] for r in learning.training_gate(rows).collect()]
     if failed:
-        raise RuntimeError(f"training gate failed: {failed}")
+        raise FailedCheck(f"training gate failed: {failed}")
 
 
 def save_model(model: LogisticRegressionModel, encoding: learning.Encoding, split: DataFrame, path: str) -> None:
@@ -127,6 +127,10 @@ def promotion_decision(spark, folder: str) -> DataFrame:
     return promotion_with_champion(Workspace(spark, folder), None)
 
 
+REPORT = ("status string, verified_rows bigint, unknown_rows bigint, candidate_brier double, candidate_ap double, baseline_brier double, "
+          "baseline_ap double, beats_baseline boolean, model_ready boolean")
+
+
 def learning_report(ws: Workspace, champion_path: str | None = None) -> DataFrame:
     """One-row learning report: blocked on unknown labels, else trained and compared."""
     panel = ws.training_panel
@@ -171,6 +175,17 @@ def learning_report(ws: Workspace, champion_path: str | None = None) -> DataFram
         .withColumn("_candidate_path", F.lit(cand.model_path))
 
 
+def run_cycle(ws: Workspace, registry: str) -> DataFrame:
+    """Learn, compare with the champion of ``registry`` and replace it on promotion; returns the written report."""
+    latest = sinks.latest_snapshot(ws.spark, registry)
+    champion = None if latest is None else ws.spark.read.json(f"{latest}/{sinks.MANIFEST}").first()["model_path"]
+    rep = ws.keep(learning_report(ws, champion), "learning-report")
+    row = rep.first()
+    if row["status"] == "trained" and row["_promote"]:
+        sinks.publish({}, rep.select(F.col("_candidate_path").alias("model_path")), registry)
+    return rep.drop(*[c for c in rep.columns if c.startswith("_")])
+
+
 def learning_cycle(spark, folder: str, registry_root: str | None = None) -> DataFrame:
     """The weekly learning run over the table folder.
 
@@ -180,12 +195,4 @@ def learning_cycle(spark, folder: str, registry_root: str | None = None) -> Data
     candidate is published there as the new champion; the previous entry is never touched.
     """
     ws = Workspace(spark, folder)
-    registry_root = registry_root or f"{shared_root(ws.spark)}/regiolens/champions-{sha256(folder.encode()).hexdigest()[:12]}"
-    latest = sinks.latest_snapshot(ws.spark, registry_root)
-    champion = None if latest is None else ws.spark.read.json(f"{latest}/{sinks.MANIFEST}").first()["model_path"]
-    rep = ws.keep(learning_report(ws, champion), "learning-report")
-    row = rep.first()
-    if row["status"] == "trained" and row["_promote"]:
-        entry = rep.select(F.col("_candidate_path").alias("model_path"))
-        sinks.publish({}, entry, registry_root)
-    return rep.drop(*[c for c in rep.columns if c.startswith("_")])
+    return run_cycle(ws, registry_root or f"{shared_root(ws.spark)}/regiolens/champions-{sha256(folder.encode()).hexdigest()[:12]}")

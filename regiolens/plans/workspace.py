@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiolens.operators import context, features, periods, regions, rollups
+from regiolens.operators import context, features, periods, quality, regions, rollups
 from regiolens.operators.aliases import AliasDictionary
 from regiolens.operators.feed import FeedTables, collapse, feed_tables, parse_events, with_region_arrays
 from regiolens.session import truncate_lineage, utc
@@ -24,16 +24,19 @@ from regiolens.sources.tables import read_table
 
 
 class Workspace:
-    def __init__(self, spark: SparkSession, folder: str, materialize: bool = True):
+    def __init__(self, spark: SparkSession, folder: str, materialize: bool = True,
+                 tables: dict[str, DataFrame] | None = None):
+        """``tables`` take the place of those of the folder."""
         self.spark = utc(spark)
         self.folder = folder
         self.materialize = materialize
+        self.tables = tables or {}
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         return truncate_lineage(self.spark, df, name) if self.materialize else df
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return self.tables[name] if name in self.tables else read_table(self.spark, self.folder, name)
 
     # -- primary feed ---------------------------------------------------------
     @cached_property
@@ -62,6 +65,11 @@ class Workspace:
     def resolution_daily(self) -> DataFrame:
         return rollups.resolution_daily(self.feed.facts)
 
+    @cached_property
+    def report(self) -> DataFrame:
+        f = self.feed
+        return self.keep(quality.quality_report(f.flagged, f.links, f.measures, f.unmapped, f.duplicates), "quality-report")
+
     # -- context sources ------------------------------------------------------
     @cached_property
     def polygons(self) -> DataFrame:

@@ -50,6 +50,15 @@ def guard(df: DataFrame, bad: Column, message: Column | str) -> DataFrame:
     return df.filter(F.when(bad, F.raise_error(msg)).otherwise(F.lit(True)))
 
 
+class FailedCheck(RuntimeError):
+    """Data broke a check that was made before the job's plan ran."""
+
+
+def is_failed_check(error: Exception) -> bool:
+    """Whether a job failed because its data broke a check, not because of the machines."""
+    return isinstance(error, (FailedCheck, ValueError)) or "USER_RAISED_EXCEPTION" in str(error)
+
+
 def truncate_lineage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, cutting its lineage.
 
