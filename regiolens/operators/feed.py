@@ -54,7 +54,8 @@ def collapse(raw: DataFrame) -> DataFrame:
     """One row per ``event_id``: a representative copy, its hash and copy count."""
     require_columns(raw, REQUIRED_FEED_COLUMNS, "strike feed")
     fp = _with_optional(fingerprint(raw))
-    cols = [c for c in fp.columns if c not in ("record_hash", "event_id")]
+    # notes and other long texts count in the fingerprint and go no further
+    cols = [*REQUIRED_FEED_COLUMNS, *OPTIONAL_FEED_COLUMNS]
     agg = fp.groupBy("event_id").agg(
         F.min("record_hash").alias("record_hash"),
         F.max("record_hash").alias("_other_hash"),
@@ -66,6 +67,30 @@ def collapse(raw: DataFrame) -> DataFrame:
     return agg.select("event_id", "record_hash", "copies", "_row.*")
 
 
+def duplicate_audit(raw: DataFrame) -> DataFrame:
+    """One row per fingerprint that several raw rows share, with the values of a copy.
+
+    Only fingerprints are counted over all rows; the texts of repeated rows alone are fetched.
+    """
+    rows = fingerprint(raw).select("record_hash", "time_start", "model", "source")
+    repeated = rows.groupBy("record_hash").agg(F.count(F.lit(1)).alias("duplicate_count")).where("duplicate_count > 1")
+    return rows.join(repeated, "record_hash").groupBy("record_hash").agg(
+        *[F.min(c).alias(c) for c in ("time_start", "model", "source")], F.max("duplicate_count").alias("duplicate_count"))
+
+
+def measures(events: DataFrame) -> DataFrame:
+    """One measure row per parsed event."""
+    return events.select("event_id", "category", F.col("model").alias("type"), "total", "resolved")
+
+
+def provenance(events: DataFrame) -> DataFrame:
+    """Where each parsed event came from."""
+    return events.select(
+        "event_id", F.col("source").alias("source_reference"),
+        F.col("record_hash").alias("source_record_hash"),
+        F.col("event_id").cast("string").alias("source_event_id"))
+
+
 @dataclass
 class FeedTables:
     """The normalized tables of one feed snapshot.
@@ -117,14 +142,11 @@ class FeedTables:
 
     @property
     def measures(self) -> DataFrame:
-        return self.full.select("event_id", "category", F.col("model").alias("type"), "total", "resolved")
+        return measures(self.full)
 
     @property
     def provenance(self) -> DataFrame:
-        return self.full.select(
-            "event_id", F.col("source").alias("source_reference"),
-            F.col("record_hash").alias("source_record_hash"),
-            F.col("event_id").cast("string").alias("source_event_id"))
+        return provenance(self.full)
 
     @property
     def duplicates(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regiolens.functions.text import is_blank
 from regiolens.functions.urls import is_official_https, pipe_items
+from regiolens.operators.ranking import number_rows
 
 WINDOW_DAYS = 30
 MEDIA_PER_CARD = 3
@@ -18,16 +19,17 @@ OFFICIAL_HOST_SUFFIX = ".gov.example"
 REPOSITORY_MEDIA_PREFIX = "assets/events/"
 
 
-def verified_feed(cards: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """Verified cards of the last ``days`` days, newest first, with place numbers."""
+def verified_feed(cards: DataFrame, days: int = WINDOW_DAYS, region: str | None = None) -> DataFrame:
+    """Verified cards of the last ``days`` days, newest first, with place numbers; of one ``region`` or all."""
     v = cards.distinct().where(F.coalesce(F.col("is_verified"), F.lit(False)))
     end = v.select(F.max("date")).scalar()
     win = v.where((F.col("date") >= F.date_sub(end, days - 1)) & (F.col("date") <= end))
-    order = [F.desc("date"), F.asc("event_id")]
-    return (win.select("event_id", "date", "oblast", "title", "source_name",
+    if region is not None:
+        win = win.where(F.col("oblast") == region)
+    shown = win.select("event_id", "date", "oblast", "title", "source_name",
                        F.size(pipe_items(F.col("image_urls"))).cast("int").alias("media"))
-            .withColumn("place", F.row_number().over(Window.orderBy(*order)).cast("int"))
-            .select("place", "event_id", "date", "oblast", "title", "source_name", "media"))
+    return number_rows(shown, [F.desc("date"), F.asc("event_id")]).select(
+        F.col("place").cast("int").alias("place"), *shown.columns).orderBy("place")
 
 
 def verified_feed_summary(feed: DataFrame, shown: int = SHOWN_CARDS) -> DataFrame:

@@ -43,7 +43,7 @@ def record_fingerprint(spark, folder):
 
 
 def feed_duplicate_audit(spark, folder):
-    return _lazy(spark, folder).feed.duplicates
+    return feed_ops.duplicate_audit(_lazy(spark, folder).table("strike_feed"))
 
 
 def category_rules(spark, folder):
@@ -79,11 +79,11 @@ def feed_unmapped_tokens(spark, folder):
 
 
 def feed_measures(spark, folder):
-    return _lazy(spark, folder).feed.measures
+    return feed_ops.measures(_lazy(spark, folder).parsed)
 
 
 def feed_provenance(spark, folder):
-    return _lazy(spark, folder).feed.provenance
+    return feed_ops.provenance(_lazy(spark, folder).parsed)
 
 
 def possible_duplicates(spark, folder):

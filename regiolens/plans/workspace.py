@@ -47,11 +47,15 @@ class Workspace:
     def dictionary(self) -> AliasDictionary:
         return AliasDictionary(self.aliases)
 
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """The events of the feed before their regions are resolved."""
+        return parse_events(collapse(self.table("strike_feed")))
+
     @cached_property
     def feed(self) -> FeedTables:
-        parsed = parse_events(collapse(self.table("strike_feed")))
-        full = with_region_arrays(parsed, self.dictionary)
-        return feed_tables(self.keep(parsed if full is None else full, "feed-events"), self.dictionary)
+        full = with_region_arrays(self.parsed, self.dictionary)
+        return feed_tables(self.keep(self.parsed if full is None else full, "feed-events"), self.dictionary)
 
     @cached_property
     def daily_totals(self) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from regiolens.operators.feed import alias_resolution, normalize_feed
+from regiolens.operators.feed import alias_resolution, duplicate_audit, normalize_feed
 from tests.conftest import alias_frame, feed_frame
 
 # Feed rows below are invented for the tests; the URLs are placeholders.
@@ -63,6 +63,14 @@ def test_unparsable_start_fails(spark):
         t.events.collect()
 
 
+def test_duplicate_audit_counts_rows_that_normalization_rejects(spark):
+    # made-up rows; the first repeats with other padding and a bad start time
+    rows = [{"time_start": t, "model": "Geran ", "source": "https://a.example/9", "note": n} for t, n in (
+        ("soon", "x"), (" soon", "x"), ("soon", "x "), ("soon", "y"), ("2024-01-01", None))]
+    found = [(r.time_start.strip(), r.model.strip(), r.duplicate_count) for r in duplicate_audit(feed_frame(spark, rows)).collect()]
+    assert found == [("soon", "Geran", 3)]
+
+
 def test_missing_required_column_fails(spark):
     raw = feed_frame(spark, [{"time_start": "2026-01-01", "source": SRC}]).drop("launched")
     with pytest.raises(ValueError, match="launched"):

@@ -29,17 +29,20 @@ def _report(spark, ev, ln, ms, unmapped=None, dups=None):
     return quality.quality_report(ev, ln, ms, unmapped, dups).first()
 
 
-def test_duplicate_id_blocks(spark):
-    ev = _ev(spark, [(1, "2026-04-01 10:00:00", "uav", "reported"), (1, "2026-04-01 10:00:00", "uav", "reported")])
-    r = _report(spark, ev, _links(spark, [(1, "A")]), _measures(spark, [(1, "uav", 5, 2)]))
-    assert r.blocking == 1 and not r.gate_passed
+def test_every_surplus_row_of_an_id_blocks(spark):
+    ids = [7, 7, 7, 8, 9, 9]
+    events = _ev(spark, [(i, f"2023-11-0{day} 06:30:00", "guided_bomb", "confirmed") for day, i in enumerate(ids, 1)])
+    report = _report(spark, events, _links(spark, [(i, "Fjord") for i in (7, 8, 9)]), _measures(spark, []))
+    assert (report.event_rows, report.blocking, report.gate_passed) == (6, 3, False)
 
 
-def test_unmapped_is_a_warning_not_blocking(spark):
-    ev = _ev(spark, [(1, "2026-04-01 10:00:00", "uav", "reported")])
-    unmapped = spark.createDataFrame([(1, "south")], "event_id long, raw_region string")
-    r = _report(spark, ev, _links(spark, [(1, "A")]), _measures(spark, [(1, "uav", 5, 2)]), unmapped)
-    assert r.blocking == 0 and r.gate_passed and r.warnings == 1
+def test_each_kind_of_warning_counts_and_none_blocks(spark):
+    events = _ev(spark, [(1, "2023-02-01 00:00:00", "uav", None)] + [(i, "2023-03-20 12:00:00", "missile", "probable") for i in range(2, 8)])
+    unmapped = spark.createDataFrame([(4, "upriver"), (4, "the coast"), (5, "upriver")], "event_id long, raw_region string")
+    repeated = spark.createDataFrame([("f00", "https://a.example/3")], "record_hash string, source string")
+    report = _report(spark, events, _links(spark, [(1, "Fjord")]), _measures(spark, [(2, "missile", 3, 4), (3, "missile", 4, 4)]), unmapped, repeated)
+    # 3 spellings, 1 repeated row, 1 surplus of resolved ones, links 47 days behind, few of them lately
+    assert (report.warnings, report.lag_days, report.blocking, report.gate_passed) == (7, 47, 0, True)
 
 
 def _readiness(spark, starts, linked):
@@ -88,26 +91,26 @@ def _summary(spark, coverage, recent, blocking=0, unmapped=0, warnings=0, latest
         "latest_event_at timestamp, lag_days long")
 
 
-def test_readiness_score_of_a_recorded_run(spark):
-    rep = _summary(spark, 0.07448, 0.20958, latest="2026-10-17 03:00:00")
-    r = quality.readiness_score(rep, F.lit(False), F.to_timestamp(F.lit("2026-10-19 03:00:00"))).first()
-    assert r.age_days == 2 and r.freshness == 1.0 and r.score == 60
+def test_score_adds_up_its_parts(spark):
+    def points(coverage, recent, blocking, latest, beats):
+        report = _summary(spark, coverage, recent, blocking=blocking, latest=latest)
+        return quality.readiness_score(report, F.lit(beats), F.to_timestamp(F.lit("2023-06-10 12:00:00"))).first()
 
-
-def test_score_rises_with_quality(spark):
-    at = F.to_timestamp(F.lit("2026-10-19 00:00:00"))
-    weak = quality.readiness_score(_summary(spark, 0.066, 0.081, blocking=2), F.lit(False), at).first().score
-    strong = quality.readiness_score(_summary(spark, 0.6, 0.5), F.lit(True), at).first().score
-    assert 0 <= weak < strong <= 100
+    # 30 + 25 * 0.2 / 0.4 + 20 * 0.1 / 0.4 + 15 * 0.75, then without the first part
+    assert tuple(points(0.2, 0.1, 0, "2023-06-05 11:00:00", False)) == (5, 0.75, 59)
+    assert points(0.2, 0.1, 3, "2023-06-05 11:00:00", False).score == 29
+    # full marks need no more than 40 % coverage; the oldest feed keeps a tenth of its part
+    assert points(0.4, 0.9, 0, "2023-06-10 12:00:00", True).score == 100
+    assert points(0.0, 0.0, 1, "2022-01-01 00:00:00", None).score == 2
 
 
 def test_advice_priorities(spark):
-    rep = _summary(spark, 0.07448, 0.20958, unmapped=3, warnings=4)
+    rep = _summary(spark, 0.11, 0.31, unmapped=8, warnings=9)
     learning = spark.createDataFrame([("blocked", False, None, None)],
                                      "status string, beats_baseline boolean, candidate_ap double, baseline_ap double")
     readiness = spark.createDataFrame([(False,)], "ready boolean")
     got = [r.priority for r in quality.quality_advice(rep, learning, readiness, F.lit(2)).collect()]
-    assert got == [99, 95, 92, 90, 88, 75, 55]
+    assert got == [99, 95, 90, 88, 75, 55]
 
 
 def test_advice_all_clear(spark):

@@ -1,6 +1,9 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from regiolens.operators import history, verified
+from regiolens.operators.ranking import number_rows
 
 COLS = ("event_id string, date date, oblast string, title string, attack_types string, summary string, "
         "damage string, casualties string, source_name string, source_url string, image_urls string, "
@@ -32,6 +35,7 @@ def test_feed_window_order_and_media(spark):
     feed = verified.verified_feed(_cards(spark)).collect()
     assert [(r.place, r.event_id, r.media) for r in feed] == [
         (1, "e1", 2), (2, "e2", 1), (3, "e3", 0), (4, "e4", 4), (5, "e5", 1)]
+    assert [(r.place, r.event_id) for r in verified.verified_feed(_cards(spark), region="Basalt").collect()] == [(1, "e3"), (2, "e4")]
     s = verified.verified_feed_summary(verified.verified_feed(_cards(spark))).first()
     assert (s.cards, s.sources, s.media_shown) == (5, 2, 7)
     featured = verified.latest_per_region(verified.verified_feed(_cards(spark))).collect()
@@ -64,3 +68,11 @@ def test_history_last_row_wins_and_retention(spark):
     out = history.upsert_history(df, new, keep=4).orderBy("seq").collect()
     assert [r.generated_at for r in out] == ["2", "3", "4", "new"]
     assert [r.seq for r in out] == [1, 2, 3, 4]
+
+
+def test_places_are_gapless_over_many_partitions(spark):
+    rows = spark.range(20_000).selectExpr("id", "id % 7 as x")
+    found = number_rows(rows.repartition(9), [F.desc("x"), F.asc("id")]).orderBy("place").collect()
+    assert [r.place for r in found] == list(range(1, 20_001))
+    assert [(r.x, r.id) for r in found] == sorted(((r.x, r.id) for r in found), key=lambda r: (-r[0], r[1]))
+    assert number_rows(rows.limit(0), [F.asc("id")]).count() == 0
