@@ -7,13 +7,14 @@ Jobs only compose operators; the semantics live in ``regiolens.operators``.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiolens.operators import alert_spans, context, evidence, features, learning, periods, quality, regions, rollups, verified
 from regiolens.operators import feed as feed_ops
+from regiolens.operators.coverage_history import coverage_history as coverage_history_of
 from regiolens.operators.overview import period_overview
 from regiolens.plans import learning_run, publishing
 from regiolens.plans.workspace import Workspace
@@ -24,6 +25,7 @@ from regiolens.sources.geojson import region_polygons as region_polygons_of
 
 # Reporting instant used by the readiness score and published snapshots.
 REPORT_AS_OF = "2025-01-10 00:00:00"
+FIRST_RUN, LAST_RUN = datetime(2023, 1, 9, 3), datetime(2025, 1, 6, 3)
 OVERVIEW_PERIODS = ((date(2024, 5, 1), date(2024, 8, 15)), (date(2024, 10, 1), date(2024, 11, 30)))
 
 
@@ -435,3 +437,10 @@ def event_evidence(spark, folder):
 def event_warning_times(spark, folder):
     ws = _ws(spark, folder)
     return alert_spans.warning_times(ws.feed.linked, ws.keep(ws.alert_rows, "alerts"))
+
+
+def coverage_history(spark, folder, first: datetime = FIRST_RUN, last: datetime = LAST_RUN):
+    """Label coverage and source ages as every weekly run from ``first`` to ``last`` would have found them."""
+    ws = _ws(spark, folder)
+    marts = {"events": ws.daily_totals, "incidents": ws.incident_daily, "alerts": ws.interval_daily}
+    return coverage_history_of(quality.flag_linked(ws.feed.flagged, ws.feed.links), marts, first, last)
