@@ -1,9 +1,11 @@
 import json
+import math
+import random
 
 from pyspark.sql import functions as F
 
 from regiolens.operators import context
-from regiolens.operators.spatial import point_in_region
+from regiolens.operators.spatial import point_in_region, polygon_cells
 from regiolens.sources.geojson import polygon_summary, region_polygons
 
 # Shapes invented for the tests: a square with a square hole, a triangle, and
@@ -66,7 +68,6 @@ def _brute_force(points, polygons):
 
 
 def test_point_in_region_matches_brute_force(spark):
-    import random
     rnd = random.Random(7)
     points = [(i, round(rnd.uniform(-1, 14), 2), round(rnd.uniform(-1, 14), 2)) for i in range(400)]
     points += [(1000, 2.0, 2.0), (1001, 4.0, 4.0), (1002, 12.5, 13.0)]
@@ -80,6 +81,23 @@ def test_point_in_region_matches_brute_force(spark):
     assert got == _brute_force(points, norm)
 
 
+def test_detailed_polygon_is_cut_by_cell(spark):
+    pick = random.Random(3)
+    # an invented star with a hole, both of many corners
+    ring = lambda size: [[math.cos(a / 50) * r, math.sin(a / 50) * r] for a in range(314) for r in [size * pick.uniform(0.8, 1)]]
+    star = [[ring(3), ring(0.9)]]
+    shapes = spark.createDataFrame([(1, "Star", "4", json.dumps({"type": "Polygon", "coordinates": star[0]}))],
+                                   "feature_id long, name string, admin_level string, geometry string")
+    points = [(i, pick.uniform(-3, 3), pick.uniform(-3, 3)) for i in range(600)] + [(700 + i, *star[0][0][i]) for i in range(50)]
+    points += [(800 + i, i / 4 - 3, 0.5) for i in range(25)]
+    frame = spark.createDataFrame(points, "id long, lon double, lat double")
+    expected = _brute_force(points, [("Star", [[[tuple(v) for v in r] for r in star[0]]])])
+    polygons = region_polygons(shapes)
+    assert {(r.id, r.region) for r in point_in_region(frame, polygons, cell=0.25).collect()} == expected
+    edges = [sum(len(r.edges) for p in row.cell_parts for r in p) for row in polygon_cells(polygons, 0.25).collect()]
+    assert min(edges) == 0 and max(edges) < 200
+
+
 def test_aerial_incidents_tags_and_copies(spark):
     # Incident rows invented for the tests.
     rows = [(1, "f1", "2026-01-01 10:00", 1.0, 1.0, "uav|raid", "h"),
