@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiolens.llm import (decontamination, importance_sampling, language_id, license_scan, near_duplicates, packing,
-                           quality_ledger, sharding, toxicity, url_templates)
+from regiolens.llm import (decontamination, importance_sampling, language_id, license_scan, license_spans, near_duplicates, packing,
+                           policy_effects, quality_ledger, sharding, toxicity, url_templates)
 from regiolens.session import work_dir
 
 TARGET_TEXTS = 20_000
@@ -102,3 +102,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return written.select("document.doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
                           F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
                           sharding.shard_of(F.col("document.doc_id"), SHARDS + 1).alias("grown_shard"))
+
+
+def file_license_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of source files that repeat the text of a licence template."""
+    return license_spans.license_spans(_table(spark, folder, "source_files"), _table(spark, folder, "license_templates"))
+
+
+def quality_policy_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What every rule of each quality policy version rejects, and what it alone rejects."""
+    return policy_effects.policy_effects(_table(spark, folder, "documents"), _table(spark, folder, "quality_policies"))
