@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ROWS_AT_ONCE = 1_000  # rows that one window numbers, about
+ROWS_AT_ONCE = 20_000  # rows that one window numbers and one file holds, about
 ROW_GROUP_BYTES = 16 << 20  # what a task holds of a file before it writes it
 
 
