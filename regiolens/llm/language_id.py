@@ -88,12 +88,12 @@ def train(documents: DataFrame, text: str = "text", label: str = "lang", sizes:
                                    pa.array(own[at])], ["label", "bucket", "n"])
 
     labelled = documents.select(F.col(text).cast("string"), F.col(label).cast("string")).where(F.col(label).isNotNull())
+    if labelled.select(label).distinct().limit(max_languages + 1).count() > max_languages:
+        raise ValueError(f"more than {max_languages} languages")
     summed = (labelled.mapInArrow(counts, "label string, bucket int, n long")
               .groupBy("label", "bucket").agg(F.sum("n").alias("n")).toArrow())
     names = np.array(summed["label"].to_pylist(), object)
     languages = sorted(set(names))
-    if len(languages) > max_languages:
-        raise ValueError(f"{len(languages)} languages; at most {max_languages} are supported")
     table = np.zeros((len(languages), (1 << bits) + 1))
     table[np.searchsorted(languages, names) if languages else [], summed["bucket"].to_numpy()] = summed["n"].to_numpy()
     rows, grams = table[:, -1], table[:, :-1] + smoothing
