@@ -5,6 +5,8 @@ import random
 import tempfile
 
 from regiolens.plans import learning_run
+from regiolens.plans.workspace import Workspace
+from regiolens.sources import sinks
 
 REGIONS = ["Amber Province", "Basalt Province", "Cobalt Province", "Dune Province"]
 START = dt.date(2026, 1, 1)
@@ -16,7 +18,7 @@ def _tables(spark):
     folder = tempfile.mkdtemp(prefix="regiolens-learning-")
     feed, certs = [], []
     for r_i, region in enumerate(REGIONS):
-        rate = 0.2 + 0.1 * r_i
+        rate = 0.05 + 0.25 * r_i  # so unlike that a model beats the plain share
         for d in range(DAYS):
             day = START + dt.timedelta(days=d)
             certs.append((region, dt.datetime.combine(day, dt.time()), True, f"ref-{r_i}-{d}"))
@@ -44,6 +46,9 @@ def test_trained_run_registers_and_reuses_champion(spark):
     assert 0.0 <= first.candidate_brier <= 1.0
     scores = learning_run.logistic_scores(spark, folder).collect()
     assert scores and all(0.0 < r.probability < 1.0 for r in scores)
-    # a second run compares against the registered champion when one was promoted
-    second = learning_run.learning_cycle(spark, folder, registry_root=registry).first()
-    assert second.status == "trained"
+    # a second run scores the registered champion on its own holdout, here the same one, which the champion never saw
+    champion = learning_run.Champion.current(spark, registry)
+    path = spark.read.json(f"{sinks.latest_snapshot(spark, registry)}/{sinks.MANIFEST}").first().model_path
+    second = learning_run.learning_report(Workspace(spark, folder), path).first()
+    assert second.status == "trained" and champion.trained_until < START + dt.timedelta(days=DAYS)
+    assert abs(second._champion_brier - first.candidate_brier) < 1e-9 and not second._promote
