@@ -148,14 +148,15 @@ def learning_report(ws: Workspace, champion_path: str | None = None) -> DataFram
             F.lit(False).alias("_promote"), F.lit(None).cast("string").alias("_candidate_path"))
     cand = fit_candidate(ws)
     test_start = cand.split.where(F.col("part") == "test").select(F.min("day")).scalar()
-    cm = learning.metric_scalars(learning.classifier_metrics(cand.scores))
-    bm = learning.metric_scalars(learning.classifier_metrics(learning.prevalence_scores(cand.split)))
+    cm = learning.metric_scalars(ws.keep(learning.classifier_metrics(cand.scores), "metrics"))
+    bm = learning.metric_scalars(ws.keep(learning.classifier_metrics(learning.prevalence_scores(cand.split)), "metrics"))
     clean = F.lit(True)
     champ_m, champ_end = None, None
     if champion_path is not None:
         champion = Champion.load(ws.spark, champion_path)
         champ_end = F.lit(champion.trained_until)
-        champ_m = learning.metric_scalars(learning.classifier_metrics(champion.score(cand.split.where(F.col("part") == "test"))))
+        scored = champion.score(cand.split.where(F.col("part") == "test"))
+        champ_m = learning.metric_scalars(ws.keep(learning.classifier_metrics(scored), "metrics"))
         clean = F.coalesce(champ_end < test_start, F.lit(False))
     feed = ws.feed
     report = quality.quality_report(feed.flagged, feed.links, feed.measures, feed.unmapped, feed.duplicates)
