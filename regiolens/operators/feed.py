@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiolens.functions.categories import classify
@@ -50,21 +50,29 @@ def fingerprint(raw: DataFrame) -> DataFrame:
         "event_id", id_from_hash(F.col("record_hash")))
 
 
-def collapse(raw: DataFrame) -> DataFrame:
-    """One row per ``event_id``: a representative copy, its hash and copy count."""
+def collapse(raw: DataFrame, arrival: Column | None = None) -> DataFrame:
+    """One row per ``event_id``: a representative copy, its hash and copy count.
+
+    With ``arrival``, the time at which a raw row arrives, also the ``first_arrival`` and ``last_arrival`` of its copies.
+    """
     require_columns(raw, REQUIRED_FEED_COLUMNS, "strike feed")
     fp = _with_optional(fingerprint(raw))
     # notes and other long texts count in the fingerprint and go no further
     cols = [*REQUIRED_FEED_COLUMNS, *OPTIONAL_FEED_COLUMNS]
+    times = []
+    if arrival is not None:
+        fp = fp.withColumn("_arrival", arrival)
+        times = [F.min("_arrival").alias("first_arrival"), F.max("_arrival").alias("last_arrival")]
     agg = fp.groupBy("event_id").agg(
         F.min("record_hash").alias("record_hash"),
         F.max("record_hash").alias("_other_hash"),
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct(*[F.col(c) for c in cols])).alias("_row"),
+        *times,
     )
     agg = guard(agg, F.col("record_hash") != F.col("_other_hash"),
                 F.concat(F.lit("event id collision: "), F.col("event_id").cast("string")))
-    return agg.select("event_id", "record_hash", "copies", "_row.*")
+    return agg.select("*", "_row.*").drop("_other_hash", "_row")
 
 
 def duplicate_audit(raw: DataFrame) -> DataFrame:

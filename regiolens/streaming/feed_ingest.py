@@ -1,14 +1,14 @@
 """Streaming ingest of the strike feed into normalized tables.
 
-Every micro-batch:
+Spark keeps a state for each event id: how many copies of its row have arrived, and in which
+micro-batches the first and the last of them.  The state is partitioned by id and kept in RocksDB with the
+checkpoint, so a micro-batch looks up the ids that it brings and never reads what earlier
+batches stored.  Of each micro-batch
 
-1. fingerprints its rows and counts copies per fingerprint (the duplicate
-   audit is the sum of these counts over batches);
-2. collapses its rows to events and keeps only ids not stored by earlier
-   batches (an anti join on ``event_id``), so a row re-delivered in a later
-   batch adds nothing;
-3. normalizes those new events and writes events, links, unmapped tokens,
-   measures and provenance for them.
+1. every id that it brings is written with its number of copies so far, for the duplicate audit;
+2. ids that arrive for the first time are normalized and written as events, links,
+   unmapped tokens, measures and provenance.  A row delivered again in a later batch adds
+   nothing.
 
 Outputs are written per batch id with overwrite, so a batch replayed after
 a stop replaces its own files.  Late rows are accepted whatever their
@@ -22,26 +22,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regiolens.operators.aliases import AliasDictionary
-from regiolens.operators.feed import collapse, feed_tables, fingerprint, parse_events
-from regiolens.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
+from regiolens.operators.feed import collapse, feed_tables, parse_events
+from regiolens.streaming.sinks import BATCH_COLUMN, read_batches, rewrite_batch, write_batch
 
 TABLES = ("events", "event_regions", "unmapped_regions", "measures", "provenance")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _ingest_batch(spark: SparkSession, aliases: DataFrame, target: str):
+def _ingest_batch(aliases: DataFrame, target: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        copies = fingerprint(batch).groupBy("record_hash").agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min(F.struct("time_start", "model", "source")).alias("_r")).select(
-            "record_hash", "copies", "_r.*")
-        write_batch(copies, f"{target}/copies", batch_id)
-        collapsed = collapse(batch)
-        known = read_batches(spark, f"{target}/events", before=batch_id)
-        if known is not None:
-            collapsed = collapsed.join(known.select("event_id"), "event_id", "left_anti")
-        write_batch(parse_events(collapsed), f"{target}/parsed", batch_id)
-        parsed = read_batches(spark, f"{target}/parsed").where(
-            F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+        arrivals = rewrite_batch(batch, f"{target}/arrivals", batch_id)
+        new = arrivals.where("first_arrival = last_arrival")
+        parsed = rewrite_batch(parse_events(new), f"{target}/parsed", batch_id)
         tables = feed_tables(parsed, AliasDictionary(aliases)).as_dict()
         for name in TABLES:
             write_batch(tables[name], f"{target}/{name}", batch_id)
@@ -50,11 +43,19 @@ def _ingest_batch(spark: SparkSession, aliases: DataFrame, target: str):
 
 def start_feed_ingest(spark: SparkSession, source_dir: str, schema, aliases: DataFrame,
                       target: str, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
+    """Ingest the Parquet files of ``source_dir`` that ``checkpoint`` does not know yet, then stop."""
     raw = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
            .parquet(source_dir))
-    return (raw.writeStream.foreachBatch(_ingest_batch(spark, aliases, target))
-            .option("checkpointLocation", checkpoint).queryName("feed_ingest")
-            .trigger(availableNow=True).start())
+    # within a micro-batch the current time is one value, also when the batch is replayed
+    arrivals = collapse(raw, F.current_timestamp())
+    writer = (arrivals.writeStream.outputMode("update").foreachBatch(_ingest_batch(aliases, target))
+              .option("checkpointLocation", checkpoint).queryName("feed_ingest").trigger(availableNow=True))
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)  # a query keeps the settings that it starts with
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def read_table(spark: SparkSession, target: str, name: str) -> DataFrame | None:
@@ -63,11 +64,9 @@ def read_table(spark: SparkSession, target: str, name: str) -> DataFrame | None:
 
 
 def read_duplicate_audit(spark: SparkSession, target: str) -> DataFrame | None:
-    copies = read_batches(spark, f"{target}/copies")
-    if copies is None:
+    """One row per fingerprint that several arrived rows share, with the values of a copy."""
+    arrivals = read_batches(spark, f"{target}/arrivals")
+    if arrivals is None:
         return None
-    return (copies.groupBy("record_hash").agg(
-        F.sum("copies").alias("duplicate_count"),
-        F.min(F.struct("time_start", "model", "source")).alias("_r"))
-        .where("duplicate_count > 1")
-        .select("record_hash", "_r.time_start", "_r.model", "_r.source", "duplicate_count"))
+    return (arrivals.where("copies > 1").groupBy("record_hash")
+            .agg(*[F.min(c).alias(c) for c in ("time_start", "model", "source")], F.max("copies").alias("duplicate_count")))

@@ -18,9 +18,14 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, schema: str | None = None,
-                 before: int | None = None) -> DataFrame | None:
-    """All batch outputs under ``root`` (optionally only batches before ``before``)."""
+def rewrite_batch(df: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Write the output of one micro-batch and read it back, and no other batch with it."""
+    write_batch(df, root, batch_id)
+    return df.sparkSession.read.schema(df.schema).parquet(batch_path(root, batch_id))
+
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """All batch outputs under ``root``."""
     try:
         reader = spark.read.option("basePath", root)
         df = reader.parquet(root)
@@ -28,8 +33,6 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None,
         return None
     if BATCH_COLUMN not in df.columns:
         return None
-    if before is not None:
-        df = df.where(F.col(BATCH_COLUMN) < before)
     return df
 
 
