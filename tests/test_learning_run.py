@@ -4,8 +4,11 @@ import datetime as dt
 import random
 import tempfile
 
-from regiolens.plans import learning_run
+import pytest
+
+from regiolens.plans import jobs, learning_run
 from regiolens.plans.workspace import Workspace
+from regiolens.session import FailedCheck
 from regiolens.sources import sinks
 
 REGIONS = ["Amber Province", "Basalt Province", "Cobalt Province", "Dune Province"]
@@ -13,12 +16,13 @@ START = dt.date(2026, 1, 1)
 DAYS = 260
 
 
-def _tables(spark):
+def _tables(spark, rates=(0.05, 0.3, 0.55, 0.8)):
+    """The rates are so unlike that a model beats the plain share."""
     rnd = random.Random(21)
     folder = tempfile.mkdtemp(prefix="regiolens-learning-")
     feed, certs = [], []
     for r_i, region in enumerate(REGIONS):
-        rate = 0.05 + 0.25 * r_i  # so unlike that a model beats the plain share
+        rate = rates[r_i]
         for d in range(DAYS):
             day = START + dt.timedelta(days=d)
             certs.append((region, dt.datetime.combine(day, dt.time()), True, f"ref-{r_i}-{d}"))
@@ -52,3 +56,15 @@ def test_trained_run_registers_and_reuses_champion(spark):
     second = learning_run.learning_report(Workspace(spark, folder), path).first()
     assert second.status == "trained" and champion.trained_until < START + dt.timedelta(days=DAYS)
     assert abs(second._champion_brier - first.candidate_brier) < 1e-9 and not second._promote
+
+
+def test_refused_panel_blocks_learning_and_nothing_that_needs_its_report(spark):
+    folder = _tables(spark, (1.0, 1.0, 1.0, 0.95))  # events on nearly every day: too many for training
+    report = learning_run.learning_cycle(spark, folder, registry_root=tempfile.mkdtemp(prefix="regiolens-registry-")).first()
+    assert (report.status, report.unknown_rows, report.beats_baseline, report.model_ready) == ("blocked", 0, False, False)
+    assert report.verified_rows > 0 and report.candidate_brier is None
+    assert jobs.readiness_score(spark, folder).first().score > 0
+    rules = {r.rule for r in jobs.quality_advice(spark, folder).collect()}
+    assert "baseline_not_beaten" in rules and "unverified_outcomes" not in rules
+    with pytest.raises(FailedCheck, match="prevalence_out_of_range"):
+        learning_run.logistic_scores(spark, folder)
