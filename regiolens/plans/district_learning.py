@@ -86,7 +86,7 @@ def learning_run(ws: DistrictWorkspace, registry: str, number: int = 1) -> DataF
     base, base_metrics = _metrics(learning.prevalence_scores(candidate.split))
     champion = Champion.current(ws.spark, registry)
     clean = champion is None or champion.trained_until < start
-    rival, rival_metrics = _metrics(champion.score(test)) if champion and clean else (None, None)
+    rival, rival_metrics = _metrics(ws.keep(champion.score(test).select("label", "probability"), "champion-scores")) if champion and clean else (None, None)
     ready = ws.ready()
     decision = learning.promotion_decision(
         ws.spark.range(1), own_metrics, base_metrics, rival_metrics, F.lit(champion.trained_until if champion else None),
