@@ -76,3 +76,10 @@ def test_features_ignore_later_events(spark):
     before, after = (features.training_panel(features.dense_panel(_linked(spark, x)), _certificates(spark, []), 0)
                      .where("day <= '2024-04-20'").select(columns).collect() for x in (days, days + ["2024-04-20", "2024-04-25"]))
     assert sorted(before) == sorted(after)
+
+
+def test_trailing_counts_of_a_region_with_an_event_every_second(spark):
+    events = spark.range(100_000).selectExpr("id as event_id", "'Amber Province' as region", "timestamp_seconds(1700000000 + id) as started_at")
+    wrong = features.trailing_event_counts(events).where(
+        "prev_6h != least(event_id, 21600) or prev_24h != least(event_id, 86400) or prev_168h != event_id")
+    assert wrong.isEmpty()
