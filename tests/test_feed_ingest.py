@@ -31,3 +31,5 @@ def test_successive_runs_equal_one_batch_job(spark):
         assert sorted(map(str, found.collect())) == sorted(map(str, expected[name].collect())), name
     audit = duplicate_audit(whole)
     assert sorted(read_duplicate_audit(spark, f"{root}/target").select(audit.columns).collect()) == sorted(audit.collect())
+    # regions are looked up once for all tables
+    assert {"_regions", "_unmapped"} <= set(spark.read.parquet(f"{root}/target/parsed").columns)
