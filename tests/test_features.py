@@ -64,6 +64,16 @@ def test_only_valid_certificates_make_quiet_days(spark):
     assert labels == {1: 1, 2: 0, 3: None, 4: None, 5: None, 6: 1}
 
 
+def test_counts_and_certificates_do_not_pass_through_the_driver(spark, capsys, tmp_path):
+    # read from files, whose small size would let Spark broadcast them
+    _linked(spark, ["2024-07-01", "2024-07-06"]).write.parquet(f"{tmp_path}/linked")
+    _certificates(spark, [("Fjord", dt.datetime(2024, 7, 2), True, "log 1")]).write.parquet(f"{tmp_path}/certificates")
+    linked, certificates = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("linked", "certificates"))
+    features.certified_labels(features.dense_panel(linked), certificates).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin [region") == 2 and "BroadcastHashJoin" not in plan
+
+
 def test_panel_without_links_fails(spark):
     for linked in (_linked(spark, []), _linked(spark, ["2024-07-01"], region=None)):
         with pytest.raises(Exception, match="no linked event"):
