@@ -16,14 +16,14 @@ START = dt.date(2026, 1, 1)
 DAYS = 260
 
 
-def _tables(spark, rates=(0.05, 0.3, 0.55, 0.8)):
+def _tables(spark, rates=(0.05, 0.3, 0.55, 0.8), days=DAYS):
     """The rates are so unlike that a model beats the plain share."""
     rnd = random.Random(21)
     folder = tempfile.mkdtemp(prefix="regiolens-learning-")
     feed, certs = [], []
     for r_i, region in enumerate(REGIONS):
         rate = rates[r_i]
-        for d in range(DAYS):
+        for d in range(days):
             day = START + dt.timedelta(days=d)
             certs.append((region, dt.datetime.combine(day, dt.time()), True, f"ref-{r_i}-{d}"))
             if rnd.random() < rate:
@@ -68,3 +68,8 @@ def test_refused_panel_blocks_learning_and_nothing_that_needs_its_report(spark):
     assert "baseline_not_beaten" in rules and "unverified_outcomes" not in rules
     with pytest.raises(FailedCheck, match="prevalence_out_of_range"):
         learning_run.logistic_scores(spark, folder)
+
+
+def test_short_panel_blocks_learning_and_gives_advice(spark):
+    folder = _tables(spark, (1.0, 1.0, 1.0, 1.0), 38)
+    assert "baseline_not_beaten" in {r.rule for r in jobs.quality_advice(spark, folder).collect()}
