@@ -70,6 +70,7 @@ def test_refused_panel_blocks_learning_and_nothing_that_needs_its_report(spark):
         learning_run.logistic_scores(spark, folder)
 
 
-def test_short_panel_blocks_learning_and_gives_advice(spark):
+def test_short_panel_blocks_learning_and_gives_score_and_advice(spark):
     folder = _tables(spark, (1.0, 1.0, 1.0, 1.0), 38)
+    assert jobs.readiness_score(spark, folder).first().score > 0
     assert "baseline_not_beaten" in {r.rule for r in jobs.quality_advice(spark, folder).collect()}
