@@ -74,3 +74,18 @@ def test_short_panel_blocks_learning_and_gives_score_and_advice(spark):
     folder = _tables(spark, (1.0, 1.0, 1.0, 1.0), 38)
     assert jobs.readiness_score(spark, folder).first().score > 0
     assert "baseline_not_beaten" in {r.rule for r in jobs.quality_advice(spark, folder).collect()}
+
+
+@pytest.mark.parametrize("days", [DAYS, 38])
+def test_snapshot_is_published_without_a_model(spark, days):
+    """Events on nearly every day, or a panel of too few days to split."""
+    folder = _tables(spark, (1.0, 1.0, 1.0, 0.95), days)
+    # made-up alert, incident and province
+    spark.createDataFrame([(1, "Amber Province", "2026-01-02 10:00", "2026-01-02 11:00")], jobs.ALERT_SCHEMA).write.parquet(
+        f"{folder}/alert_intervals.parquet")
+    spark.createDataFrame([(1, "a.csv", "2026-01-02 10:00", 0.5, 0.5, "Birchton", "uav", "report")], jobs.INCIDENT_SCHEMA).write.parquet(
+        f"{folder}/incident_points.parquet")
+    spark.createDataFrame([(1, "Amber Province", "4", '{"type": "Polygon", "coordinates": [[[0, 0], [0, 1], [1, 1], [1, 0], [0, 0]]]}')],
+                          "feature_id long, name string, admin_level string, geometry string").write.parquet(f"{folder}/region_shapes.parquet")
+    manifest = jobs.snapshot_publish(spark, folder).first()
+    assert manifest.gate_passed and not manifest.model_ready and manifest.score > 0 and manifest.sources == 3
