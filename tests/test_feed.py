@@ -121,3 +121,12 @@ def test_large_dictionary_path(spark, data_dir, monkeypatch):
     for name in ("events", "event_regions", "unmapped_regions"):
         assert small[name].exceptAll(large[name]).count() == 0
         assert large[name].exceptAll(small[name]).count() == 0
+
+
+def test_each_alias_is_found_inside_the_rows(spark):
+    from regiolens.operators.aliases import AliasDictionary
+
+    aliases = AliasDictionary(alias_frame(spark))
+    found = aliases.resolve(alias_frame(spark).select("alias", "region"), "alias")
+    assert found.where("recognized and canonical = region").count() == found.count() == 9
+    assert aliases.resolve(spark.createDataFrame([("ambex",), (None,)], "alias string"), "alias").where("recognized").count() == 0

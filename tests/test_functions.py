@@ -27,6 +27,11 @@ def test_instant_forms(spark):
     assert got[12] == dt.datetime(2024, 3, 5, 23, 0, 0, 123456)
 
 
+def test_instants_with_a_zone_and_no_seconds(spark):
+    got = _one(spark, ["2024-03-05 21:30Z", "2024-03-05T23:30+02:00", "2024-03-05 24:00Z", "2024-03-05Z"], parse_instant)
+    assert got == [dt.datetime(2024, 3, 5, 21, 30)] * 2 + [None] * 2
+
+
 def test_integer_text(spark):
     got = _one(spark, ["12", " 12.0 ", "\t7\t", "", "n/a", None, "12.5", "-1", "3e1"], parse_integer)
     assert got == [12, 12, 7, None, None, None, None, -1, 30]
