@@ -18,19 +18,18 @@ EVENT_TABLES = ("events", "event_regions", "unmapped_regions", "measures", "prov
 
 def merge_tables(stored: dict[str, DataFrame], incoming: FeedTables) -> dict[str, DataFrame]:
     """Stored tables plus the incoming rows of new event ids; events gain a ``status``."""
-    known = stored["events"].select("event_id")
-    new = incoming.as_dict()
+    new = incoming.without(stored["events"].select("event_id")).as_dict()
     out: dict[str, DataFrame] = {}
     for name in EVENT_TABLES:
         old = stored[name]
         if name == "events":
             old = (old.withColumn("status", F.coalesce(F.col("status"), F.lit("kept")))
                    if "status" in old.columns else old.withColumn("status", F.lit("kept")))
-        added = new[name].join(known, "event_id", "left_anti")
+        added = new[name]
         if name == "events":
             added = added.withColumn("status", F.lit("inserted"))
         out[name] = old.unionByName(added.select(*old.columns))
-    dup_old, dup_new = stored["source_duplicates"], new["source_duplicates"]
+    dup_old, dup_new = stored["source_duplicates"], incoming.duplicates
     out["source_duplicates"] = dup_old.join(dup_new.select("record_hash"), "record_hash",
                                             "left_anti").unionByName(dup_new)
     return out

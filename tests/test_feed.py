@@ -123,6 +123,22 @@ def test_large_dictionary_path(spark, data_dir, monkeypatch):
         assert large[name].exceptAll(small[name]).count() == 0
 
 
+def test_merge_compares_the_events_once_for_all_tables(spark, capsys):
+    from regiolens.operators.merge import EVENT_TABLES, merge_tables
+
+    # made-up feed: one stored row, one new one
+    row = {"time_start": "2024-05-01 10:00", "model": "Shahed", "launched": "3", "destroyed": "1", "source": "https://a.example/1",
+           "affected_region": "Amber and Nowhere"}
+    rows = [row, row | {"launched": "4"}]
+    stored = normalize_feed(feed_frame(spark, rows[:1]), alias_frame(spark)).as_dict()
+    merged = merge_tables(stored, normalize_feed(feed_frame(spark, rows), alias_frame(spark)))
+    assert sorted(r.status for r in merged["events"].collect()) == ["inserted", "kept"]
+    for name in EVENT_TABLES:
+        assert merged[name].count() == 2
+        merged[name].explain()
+        assert "LeftAnti" not in capsys.readouterr().out
+
+
 def test_each_alias_is_found_inside_the_rows(spark):
     from regiolens.operators.aliases import AliasDictionary
 
